@@ -1,7 +1,9 @@
 """A supervised anomaly classifier trained on ground-truth labels.
 
-A random forest (Spark ML) learns ``label`` from the request features of
-past batches and predicts a later batch. Besides the four detector
+Gradient-boosted trees (Spark ML) learn ``label`` from the request
+features of past batches and predict a later batch. Boosted trees keep no
+training summary, so the fitted model holds no reference to the session and
+serialises into tasks cleanly. Besides the four detector
 features it sees the typed status code, which separates error bursts the
 distance score only sees through one flag. Missing latency or status are
 encoded as -1 with an indicator, since trees take no nulls.
@@ -10,7 +12,7 @@ encoded as -1 with an indicator, since trees take no nulls.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -28,7 +30,7 @@ def model_inputs(features: DataFrame) -> DataFrame:
     )
 
 
-def train(features: DataFrame, seed: int = 11, num_trees: int = 40, max_depth: int = 8) -> PipelineModel:
+def train(features: DataFrame, seed: int = 11, max_iter: int = 30, max_depth: int = 5) -> PipelineModel:
     """Fit on labelled rows (label 0 or 1)."""
     rows = model_inputs(features).where(F.col("label").isin(0, 1)).withColumn(
         "target", F.col("label").cast("double")
@@ -36,9 +38,7 @@ def train(features: DataFrame, seed: int = 11, num_trees: int = 40, max_depth: i
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=INPUTS, outputCol="x"),
-            RandomForestClassifier(
-                featuresCol="x", labelCol="target", numTrees=num_trees, maxDepth=max_depth, seed=seed
-            ),
+            GBTClassifier(featuresCol="x", labelCol="target", maxIter=max_iter, maxDepth=max_depth, seed=seed),
         ]
     )
     return pipeline.fit(rows)

@@ -19,7 +19,6 @@ from loganomaly.operators.centroid import fit_centroids
 from loganomaly.operators.joins import attach_small
 from loganomaly.params import DetectorParams, REFERENCE_PARAMS
 from loganomaly.schemas import SCORED_COLUMNS
-from loganomaly.session import materialize
 
 
 def _score_projection(with_centroid: DataFrame, by: Sequence[str], keep: Sequence[str], params: DetectorParams) -> DataFrame:
@@ -57,8 +56,10 @@ def score_against(
     """Score feature rows against given centroids.
 
     With ``by`` non-empty, each row meets the centroid of its own key (rows
-    whose key has no centroid are dropped). With ``by`` empty, ``centroids``
-    must hold exactly one row and every row is scored against it.
+    whose key has no centroid are dropped); the per-key centroid table is
+    joined by broadcast only when its row count is within bounds. With ``by``
+    empty, ``centroids`` must hold exactly one row and every row is scored
+    against it.
     Output: ``*by, *keep`` then the scored columns
     ``ip, event_time, status, response_time, label, anomaly_score, prediction, cluster``.
     """
@@ -66,11 +67,14 @@ def score_against(
     if by:
         joined = attach_small(features, means, by)
     else:
-        one = materialize(means)
+        # One centroid for all rows is a fixed-size model (four numbers): fit it,
+        # then apply it as literals, which keeps scoring and any filter on the
+        # flag inside generated code.
+        row = means.first()
         joined = features.select(
             "*",
-            *[one.select(c).scalar().alias(c) for c in
-              ("mean_response_time", "mean_hour", "mean_is_error", "mean_method_idx")],
+            *[F.lit(float(row[c]) if row is not None and row[c] is not None else 0.0).alias(c)
+              for c in ("mean_response_time", "mean_hour", "mean_is_error", "mean_method_idx")],
         )
     return _score_projection(joined, by, keep, params)
 

@@ -42,9 +42,7 @@ def robust_centroids(
     feats = features.select(by, *FEATURE_FOR_MEAN.values()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         start = fit_centroids(feats, [by]).select(by, *CENTROID_COLUMNS)
-        state = materialize(
-            start.select("*", *[F.lit(None).cast("double").alias(PREV[c]) for c in CENTROID_COLUMNS])
-        )
+        state = start.select("*", *[F.lit(None).cast("double").alias(PREV[c]) for c in CENTROID_COLUMNS])
         finished: list[DataFrame] = []
         for k in range(max_iterations + 1):
             joined = attach_small(feats, state, [by])
@@ -59,21 +57,18 @@ def robust_centroids(
                     for name, src in FEATURE_FOR_MEAN.items()
                 ],
             )
-            step = materialize(step.join(state.select(by, *CENTROID_COLUMNS), by))
+            # The only table written per iteration: one row per batch still iterating.
+            step = materialize(step.join(state.select(by, *CENTROID_COLUMNS), by), "robust-step")
             stop = (F.col("changed") == 0) | F.lit(k == max_iterations)
             finished.append(
-                materialize(
-                    step.where(stop).select(
-                        by, F.lit(k).cast("int").alias("iterations"), *CENTROID_COLUMNS, "flagged"
-                    )
+                step.where(stop).select(
+                    by, F.lit(k).cast("int").alias("iterations"), *CENTROID_COLUMNS, "flagged"
                 )
             )
-            state = materialize(
-                step.where(~stop).select(
-                    by,
-                    *[F.col(f"next_{c}").alias(c) for c in CENTROID_COLUMNS],
-                    *[F.col(c).alias(PREV[c]) for c in CENTROID_COLUMNS],
-                )
+            state = step.where(~stop).select(
+                by,
+                *[F.col(f"next_{c}").alias(c) for c in CENTROID_COLUMNS],
+                *[F.col(c).alias(PREV[c]) for c in CENTROID_COLUMNS],
             )
             if state.isEmpty():
                 break

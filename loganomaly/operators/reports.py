@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from loganomaly.functions.formatting import report_time
+from loganomaly.session import materialize
 
 
 def report_order() -> list[Column]:
@@ -68,3 +69,17 @@ def top_anomalies_by(scored: DataFrame, by: Sequence[str], k: int = 10) -> DataF
     w = Window.partitionBy(*by).orderBy(*report_order())
     ranked = flagged(scored).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(*by, F.col("rank").cast("int").alias("rank"), *record_columns())
+
+
+def top_anomalies_with_total(scored: DataFrame, k: int = 10) -> DataFrame:
+    """The top-k report plus ``total_anomalies``, the flagged count of all rows.
+
+    One pass: the count is observed while the top-k job reads every row, and
+    the k report rows are written to a small table, so neither the count nor
+    the report needs a second scan.
+    """
+    obs = Observation()
+    observed = scored.observe(obs, F.count_if(F.col("prediction") == 1).alias("total"))
+    top = materialize(top_anomalies(observed, k), "top-report")
+    total = int(obs.get.get("total", 0) or 0)
+    return top.select("*", F.lit(total).cast("bigint").alias("total_anomalies"))

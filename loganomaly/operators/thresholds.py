@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loganomaly.operators.joins import attach_small
+from loganomaly.session import materialize
 
 BUCKET_WIDTH = 0.01
 
@@ -27,9 +28,14 @@ def best_f1_threshold(scored: DataFrame, by: str = "batch_date", bucket_width: f
     Columns: ``by, threshold, f1, precision, recall, flagged``.
     """
     labelled = scored.where(F.col("label").isNotNull())
-    per_score = labelled.groupBy(by, "anomaly_score").agg(
-        F.count_if(F.col("label") == 1).alias("pos"),
-        F.count_if(F.col("label") != 1).alias("neg"),
+    # One row per distinct score of a batch, written once: every later step
+    # reads this table instead of scoring the rows again.
+    per_score = materialize(
+        labelled.groupBy(by, "anomaly_score").agg(
+            F.count_if(F.col("label") == 1).alias("pos"),
+            F.count_if(F.col("label") != 1).alias("neg"),
+        ),
+        "scores",
     )
     positives = per_score.groupBy(by).agg(F.sum("pos").alias("P"))
     cands = per_score.where(F.col("anomaly_score").isNotNull()).withColumn(

@@ -31,8 +31,7 @@ def single_batch_top_anomalies(spark: SparkSession, tables_dir: str, k: int = 10
     """
     feats = features_all(spark, tables_dir).drop("batch_date")
     scored = detect(feats, by=[], params=REFERENCE_PARAMS)
-    total = rep.anomaly_stats(scored).select("total_anomalies").scalar()
-    return rep.top_anomalies(scored, k).select("*", total.alias("total_anomalies"))
+    return rep.top_anomalies_with_total(scored, k)
 
 
 def _scored_for(spark: SparkSession, tables_dir: str, date=None, keep=()) -> DataFrame:

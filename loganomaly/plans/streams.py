@@ -151,9 +151,7 @@ def live_anomaly_report(
 def batch_live_report(spark: SparkSession, tables_dir: str, c: jobs.Centroid, k: int = 10) -> DataFrame:
     """The live report computed as one batch over all log lines."""
     feats = valid_features(tables.log_lines(spark, tables_dir))
-    scored = jobs.score_fixed(feats, c)
-    total = rep.anomaly_stats(scored).select("total_anomalies").scalar()
-    return rep.top_anomalies(scored, k).select("*", total.alias("total_anomalies"))
+    return rep.top_anomalies_with_total(jobs.score_fixed(feats, c), k)
 
 
 def _report_json(report: DataFrame) -> str:

@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 UTC = "UTC"
 
@@ -61,11 +62,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/loganomaly-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+def materialize_counted(df: DataFrame, name: str = "table") -> tuple[DataFrame, int]:
+    """Write ``df`` once as a Parquet table in the shared folder; read it back.
 
-    The checkpoint is written to the shared folder, so a lost executor does
-    not force the plan above it to be recomputed.
+    This cuts the lineage (a lost executor never forces the plan above to be
+    recomputed) in a single job, and the row count is observed during the
+    write itself, so no second pass is needed to learn it.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(path)
+    n = int(obs.get.get("n", 0))
+    return spark.read.schema(df.schema).parquet(path), n
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as a table in the shared folder and read it back."""
+    return materialize_counted(df, name)[0]
