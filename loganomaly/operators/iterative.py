@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,39 +38,39 @@ def robust_centroids(
     max_iterations: int = 20,
 ) -> DataFrame:
     """Per batch: ``iterations``, the four means of the final centroid, ``flagged``."""
-    feats = features.select(by, *FEATURE_FOR_MEAN.values()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        start = fit_centroids(feats, [by]).select(by, *CENTROID_COLUMNS)
-        state = start.select("*", *[F.lit(None).cast("double").alias(PREV[c]) for c in CENTROID_COLUMNS])
-        finished: list[DataFrame] = []
-        for k in range(max_iterations + 1):
-            joined = attach_small(feats, state, [by])
-            now = _flag(params, CENTROID_COLUMNS)
-            before = F.lit(False) if k == 0 else _flag(params, [PREV[c] for c in CENTROID_COLUMNS])
-            keep = ~now
-            step = joined.groupBy(by).agg(
-                F.count_if(now != before).alias("changed"),
-                F.count_if(now).cast("bigint").alias("flagged"),
-                *[
-                    F.coalesce(F.avg(F.when(keep, F.col(src))), F.lit(0.0)).alias(f"next_{name}")
-                    for name, src in FEATURE_FOR_MEAN.items()
-                ],
+    # The projected features are written once to the shared folder: every
+    # iteration reads five columns instead of parsing raw text again, and a
+    # lost executor costs a re-read, not a recomputation.
+    feats = materialize(features.select(by, *FEATURE_FOR_MEAN.values()), "robust-features")
+    start = fit_centroids(feats, [by]).select(by, *CENTROID_COLUMNS)
+    state = start.select("*", *[F.lit(None).cast("double").alias(PREV[c]) for c in CENTROID_COLUMNS])
+    finished: list[DataFrame] = []
+    for k in range(max_iterations + 1):
+        joined = attach_small(feats, state, [by])
+        now = _flag(params, CENTROID_COLUMNS)
+        before = F.lit(False) if k == 0 else _flag(params, [PREV[c] for c in CENTROID_COLUMNS])
+        keep = ~now
+        step = joined.groupBy(by).agg(
+            F.count_if(now != before).alias("changed"),
+            F.count_if(now).cast("bigint").alias("flagged"),
+            *[
+                F.coalesce(F.avg(F.when(keep, F.col(src))), F.lit(0.0)).alias(f"next_{name}")
+                for name, src in FEATURE_FOR_MEAN.items()
+            ],
+        )
+        # The only table written per iteration: one row per batch still iterating.
+        step = materialize(step.join(state.select(by, *CENTROID_COLUMNS), by), "robust-step")
+        stop = (F.col("changed") == 0) | F.lit(k == max_iterations)
+        finished.append(
+            step.where(stop).select(
+                by, F.lit(k).cast("int").alias("iterations"), *CENTROID_COLUMNS, "flagged"
             )
-            # The only table written per iteration: one row per batch still iterating.
-            step = materialize(step.join(state.select(by, *CENTROID_COLUMNS), by), "robust-step")
-            stop = (F.col("changed") == 0) | F.lit(k == max_iterations)
-            finished.append(
-                step.where(stop).select(
-                    by, F.lit(k).cast("int").alias("iterations"), *CENTROID_COLUMNS, "flagged"
-                )
-            )
-            state = step.where(~stop).select(
-                by,
-                *[F.col(f"next_{c}").alias(c) for c in CENTROID_COLUMNS],
-                *[F.col(c).alias(PREV[c]) for c in CENTROID_COLUMNS],
-            )
-            if state.isEmpty():
-                break
-        return reduce(DataFrame.unionByName, finished)
-    finally:
-        feats.unpersist()
+        )
+        state = step.where(~stop).select(
+            by,
+            *[F.col(f"next_{c}").alias(c) for c in CENTROID_COLUMNS],
+            *[F.col(c).alias(PREV[c]) for c in CENTROID_COLUMNS],
+        )
+        if state.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, finished)

@@ -39,14 +39,13 @@ def approx_heavy_hitter_ips(spark: SparkSession, tables_dir: str, share: float =
     The counts are exact: a hash aggregate with map-side partial counts and
     spilling keeps memory bounded per task whatever the number of addresses,
     and one hot address costs one partial row per task. The total is a
-    scalar subquery.
+    scalar subquery over the same per-address counts (null address included
+    there); it re-reads only the time and address columns.
     """
     feats = features_all(spark, tables_dir)
-    n = feats.agg(F.count(F.lit(1))).scalar()
-    per_ip = feats.where(F.col("ip").isNotNull()).groupBy("ip").agg(
-        F.count(F.lit(1)).alias("est_requests")
-    )
-    return per_ip.where(F.col("est_requests") >= F.lit(share) * n)
+    per_ip = feats.groupBy("ip").agg(F.count(F.lit(1)).alias("est_requests"))
+    n = per_ip.agg(F.sum("est_requests")).scalar()
+    return per_ip.where(F.col("ip").isNotNull() & (F.col("est_requests") >= F.lit(share) * n))
 
 
 def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +139,8 @@ def score_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fit_request_clusters(spark: SparkSession, tables_dir: str, k: int = 4):
     feats = features_all(spark, tables_dir)
-    pts = clustering.points(feats)
+    # Points are written once; k-means and the refinement steps re-read them.
+    pts = materialize(clustering.points(feats), "kmeans-points")
     return feats, pts, clustering.fit_centers(pts, k=k)
 
 

@@ -56,12 +56,12 @@ def listing_counts(listing: DataFrame) -> DataFrame:
 def file_audit(listing: DataFrame, records: DataFrame, lines: DataFrame) -> DataFrame:
     """Every listed file with the rows read from it.
 
-    Rows of both tables are reduced to one row per (file_id, line_no) and
-    then one per file before meeting the listing, so the join moves per-file
-    counts only.
+    Positions of both tables are hash-partitioned once by file; the
+    per-line and per-file counts both reuse that partitioning, and the join
+    with the listing moves per-file counts only.
     """
     positions = records.select("file_id", "line_no").unionByName(lines.select("file_id", "line_no"))
-    per_line = positions.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    per_line = positions.repartition("file_id").groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("n"))
     per_file = per_line.groupBy("file_id").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         F.count("line_no").cast("bigint").alias("distinct_lines"),
