@@ -8,6 +8,6 @@ Reports, stores, catalog tables and Structured Streaming jobs are built on
 top, all as DataFrame / SQL plans.
 """
 
-from loganomaly.params import DetectorParams, REFERENCE_PARAMS
+from loganomaly.params import DetectorParams, DEFAULT_PARAMS
 
-__all__ = ["DetectorParams", "REFERENCE_PARAMS"]
+__all__ = ["DetectorParams", "DEFAULT_PARAMS"]

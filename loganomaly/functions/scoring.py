@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loganomaly.params import DetectorParams, REFERENCE_PARAMS
+from loganomaly.params import DetectorParams, DEFAULT_PARAMS
 
 
 def _c(x: Column | str | float) -> Column:
@@ -25,7 +25,7 @@ def weighted_distance(
     m_hour: Column | str,
     m_is_error: Column | str,
     m_method_idx: Column | str,
-    params: DetectorParams = REFERENCE_PARAMS,
+    params: DetectorParams = DEFAULT_PARAMS,
     latency_scale: Column | float | None = None,
     hour_scale: Column | float | None = None,
     error_weight: Column | float | None = None,

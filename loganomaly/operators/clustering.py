@@ -18,12 +18,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loganomaly.params import DetectorParams, REFERENCE_PARAMS
+from loganomaly.params import DetectorParams, DEFAULT_PARAMS
 
 POINT_COLUMNS = ["p1", "p2", "p3", "p4"]
 
 
-def points(features: DataFrame, params: DetectorParams = REFERENCE_PARAMS, keep: Sequence[str] = ()) -> DataFrame:
+def points(features: DataFrame, params: DetectorParams = DEFAULT_PARAMS, keep: Sequence[str] = ()) -> DataFrame:
     """Scaled points of rows with a latency."""
     return features.where(F.col("response_time").isNotNull()).select(
         *keep,
@@ -100,7 +100,7 @@ def distance_scores(
     features: DataFrame,
     centers: list[list[float]],
     threshold: float = 2.0,
-    params: DetectorParams = REFERENCE_PARAMS,
+    params: DetectorParams = DEFAULT_PARAMS,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each row's nearest cluster and its distance; flagged when the distance exceeds ``threshold``.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loganomaly.functions.scoring import threshold_flag, weighted_distance
 from loganomaly.operators.centroid import fit_centroids
 from loganomaly.operators.joins import attach_small
-from loganomaly.params import DetectorParams, REFERENCE_PARAMS
+from loganomaly.params import DetectorParams, DEFAULT_PARAMS
 from loganomaly.schemas import SCORED_COLUMNS
 
 
@@ -50,7 +50,7 @@ def score_against(
     features: DataFrame,
     centroids: DataFrame,
     by: Sequence[str] = ("batch_date",),
-    params: DetectorParams = REFERENCE_PARAMS,
+    params: DetectorParams = DEFAULT_PARAMS,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Score feature rows against given centroids.
@@ -82,7 +82,7 @@ def score_against(
 def detect(
     features: DataFrame,
     by: Sequence[str] = ("batch_date",),
-    params: DetectorParams = REFERENCE_PARAMS,
+    params: DetectorParams = DEFAULT_PARAMS,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Fit each batch's centroid over its rows and score the same rows.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loganomaly.functions.scoring import weighted_distance
 from loganomaly.operators.centroid import FEATURE_FOR_MEAN, fit_centroids
 from loganomaly.operators.joins import attach_small
-from loganomaly.params import DetectorParams, REFERENCE_PARAMS
+from loganomaly.params import DetectorParams, DEFAULT_PARAMS
 from loganomaly.schemas import CENTROID_COLUMNS
 from loganomaly.session import materialize
 
@@ -34,7 +34,7 @@ def _flag(params: DetectorParams, means: list[str]) -> Column:
 def robust_centroids(
     features: DataFrame,
     by: str = "batch_date",
-    params: DetectorParams = REFERENCE_PARAMS,
+    params: DetectorParams = DEFAULT_PARAMS,
     max_iterations: int = 20,
 ) -> DataFrame:
     """Per batch: ``iterations``, the four means of the final centroid, ``flagged``."""

@@ -1,6 +1,6 @@
 """Detector parameters.
 
-The defaults are the detector's published settings: latency deviation is
+The defaults are the detector's standard settings: latency deviation is
 divided by 5000 ms, hour deviation by 24, the error-flag deviation is
 *multiplied* by 5, the method-code deviation divided by 2; a status of 400 or
 more is an error; scores strictly above 2.0 are flagged; reports hold 10 rows.
@@ -22,4 +22,4 @@ class DetectorParams:
     error_floor: int = 400
 
 
-REFERENCE_PARAMS = DetectorParams()
+DEFAULT_PARAMS = DetectorParams()

@@ -14,12 +14,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loganomaly.operators.centroid import centroid_aggregates
 from loganomaly.operators.detector import detect, score_against
 from loganomaly.operators.features import annotate, preprocess, quarantine
 from loganomaly.operators.validation import validation_counts
-from loganomaly.params import REFERENCE_PARAMS, DetectorParams
+from loganomaly.params import DEFAULT_PARAMS, DetectorParams
 from loganomaly.plans.common import date_literal, features_all, resolve_date
 from loganomaly.schemas import ACCESS_LOGS_SCHEMA, FEATURES_SCHEMA, SCORED_SCHEMA
 from loganomaly.session import prepare, work_dir
@@ -55,7 +56,7 @@ def store_features(raw: DataFrame, root: str, date) -> str:
 
 
 def score_and_store(
-    spark: SparkSession, root: str, date, params: DetectorParams = REFERENCE_PARAMS
+    spark: SparkSession, root: str, date, params: DetectorParams = DEFAULT_PARAMS
 ) -> BatchRun:
     """Fit and score batch ``date`` from its stored features; replace its results.
 
@@ -64,7 +65,7 @@ def score_and_store(
     """
     feats = store.read_batch(spark, f"{root}/features", date, FEATURES_SCHEMA)
     scored = detect(feats, by=[], params=params)
-    obs = Observation(f"detect_{str(date).replace('-', '_')}")
+    obs = Observation()
     observed = scored.observe(
         obs,
         F.count_if(F.col("prediction") == 1).alias("flagged"),
@@ -194,8 +195,6 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str, root: str | Non
     bad = quarantine(tables.access_logs(spark, tables_dir))
     store.write_batches(bad, f"{root}/quarantine")
     body = [f for f in ACCESS_LOGS_SCHEMA.fields if f.name != "batch_date"]
-    from pyspark.sql import types as T
-
     schema = T.StructType(body + [T.StructField("reason", T.StringType())])
     back = store.read_store(spark, f"{root}/quarantine", schema)
     return back.select(*ACCESS_LOGS_SCHEMA.fieldNames(), "reason")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loganomaly.operators.detector import detect
 from loganomaly.operators.features import preprocess
-from loganomaly.params import DetectorParams, REFERENCE_PARAMS
+from loganomaly.params import DetectorParams, DEFAULT_PARAMS
 from loganomaly.schemas import FEATURE_COLUMNS
 from loganomaly.session import prepare
 from loganomaly.sources import tables
@@ -27,7 +27,7 @@ def scored_all(
     spark: SparkSession,
     tables_dir: str,
     keep: Sequence[str] = (),
-    params: DetectorParams = REFERENCE_PARAMS,
+    params: DetectorParams = DEFAULT_PARAMS,
 ) -> DataFrame:
     """Every batch scored against its own centroid: ``batch_date, *keep``, scored columns."""
     feats = features_all(spark, tables_dir, keep)

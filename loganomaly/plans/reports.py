@@ -14,7 +14,8 @@ from loganomaly.operators import reports as rep
 from loganomaly.operators.centroid import centroid_aggregates
 from loganomaly.operators.detector import detect, score_against
 from loganomaly.operators.features import annotate
-from loganomaly.params import REFERENCE_PARAMS, DetectorParams
+from loganomaly.operators.validation import validation_counts
+from loganomaly.params import DEFAULT_PARAMS, DetectorParams
 from loganomaly.plans.common import date_literal, features_all, scored_all
 from loganomaly.schemas import CENTROID_COLUMNS, FEATURE_COLUMNS
 from loganomaly.session import materialize, prepare
@@ -30,7 +31,7 @@ def single_batch_top_anomalies(spark: SparkSession, tables_dir: str, k: int = 10
     where ``total_anomalies`` counts every flagged row of the batch.
     """
     feats = features_all(spark, tables_dir).drop("batch_date")
-    scored = detect(feats, by=[], params=REFERENCE_PARAMS)
+    scored = detect(feats, by=[], params=DEFAULT_PARAMS)
     return rep.top_anomalies_with_total(scored, k)
 
 
@@ -166,7 +167,7 @@ def flagged_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_totals(
-    spark: SparkSession, tables_dir: str, params: DetectorParams = REFERENCE_PARAMS
+    spark: SparkSession, tables_dir: str, params: DetectorParams = DEFAULT_PARAMS
 ) -> DataFrame:
     """One row per landing date of access_logs, also dates without valid rows.
 
@@ -228,7 +229,7 @@ def centroid_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"d_{c[len('mean_'):]}": F.col(c) - F.lag(c).over(w) for c in CENTROID_COLUMNS
     }
     with_d = cents.select("batch_date", *CENTROID_COLUMNS, *[v.alias(k) for k, v in deltas.items()])
-    p = REFERENCE_PARAMS
+    p = DEFAULT_PARAMS
     dist = F.sqrt(
         (F.col("d_response_time") / p.latency_scale) ** 2
         + (F.col("d_hour") / p.hour_scale) ** 2
@@ -240,7 +241,5 @@ def centroid_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_raw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing date: rows by problem kind, so bad input is visible."""
-    from loganomaly.operators.validation import validation_counts
-
     prepare(spark)
     return validation_counts(tables.access_logs(spark, tables_dir))

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loganomaly.functions.scoring import threshold_flag, weighted_distance
 from loganomaly.operators import reports as rep
-from loganomaly.params import DetectorParams, REFERENCE_PARAMS
+from loganomaly.params import DetectorParams, DEFAULT_PARAMS
 from loganomaly.schemas import PARSED_LINE_COLUMNS
 from loganomaly.sources import catalog
 from loganomaly.streaming.sources import parsed_records, valid_features
@@ -45,7 +45,7 @@ class Centroid:
     mean_method_idx: float
 
 
-def score_fixed(features: DataFrame, c: Centroid, params: DetectorParams = REFERENCE_PARAMS) -> DataFrame:
+def score_fixed(features: DataFrame, c: Centroid, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
     """Score feature rows against a fixed centroid; ``batch_date`` is kept first."""
     score = weighted_distance(
         "response_time", "hour", "is_error", "method_idx",
@@ -105,7 +105,7 @@ def partial_aggregate_job(
     return _start(lines, handle, checkpoint, trigger, name)
 
 
-def anomaly_count_partial(c: Centroid, params: DetectorParams = REFERENCE_PARAMS):
+def anomaly_count_partial(c: Centroid, params: DetectorParams = DEFAULT_PARAMS):
     def partial(lines: DataFrame) -> DataFrame:
         scored = score_fixed(valid_features(lines), c, params)
         return scored.groupBy("batch_date").agg(
@@ -194,7 +194,7 @@ def live_report_job(
     out: str,
     checkpoint: str,
     c: Centroid,
-    params: DetectorParams = REFERENCE_PARAMS,
+    params: DetectorParams = DEFAULT_PARAMS,
     trigger: str | None = LIVE_TRIGGER,
     name: str = "live_anomaly_report",
 ) -> StreamingQuery:
@@ -257,7 +257,7 @@ def scored_sink_job(
     out: str,
     checkpoint: str,
     c: Centroid,
-    params: DetectorParams = REFERENCE_PARAMS,
+    params: DetectorParams = DEFAULT_PARAMS,
     table: str | None = catalog.RESULTS_TABLE,
     trigger: str | None = None,
 ) -> StreamingQuery:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 
-import duckdb
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -170,4 +169,3 @@ def test_parse_log_lines_against_python_json(spark):
         elif line.strip():
             assert r["broken"], line
     assert checked > 0
-    assert duckdb is not None
