@@ -42,12 +42,16 @@ def valid_time_text(text: Column | str) -> Column:
 def event_time(text: Column | str) -> Column:
     """The wall time of a request-time text to the second, or null if invalid.
 
-    The regular expression guards the parser against unpadded fields; the
-    parser itself rejects impossible dates (2026-02-30) and hours (24:00:00).
+    Spark's datetime parser is strict on the first 19 characters: every field
+    has a fixed width of ASCII digits (so unpadded fields, leading spaces and
+    shifted fields fail), and impossible dates (2026-02-30) and hours
+    (24:00:00) fail. It matches letters case-insensitively, so the upper-case
+    ``T`` separator is checked separately; this is cheaper than a regular
+    expression and accepts exactly the same texts.
     """
     t = _col(text)
     parsed = F.try_to_timestamp(F.substring(t, 1, 19), F.lit(TIME_FORMAT))
-    return F.when(t.rlike(TIME_PREFIX_PATTERN), parsed)
+    return F.when(F.substring(t, 11, 1) == F.lit("T"), parsed)
 
 
 def finite_number(text: Column | str) -> Column:
