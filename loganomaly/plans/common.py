@@ -15,10 +15,15 @@ from loganomaly.session import prepare
 from loganomaly.sources import tables
 
 
-def features_all(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Features of every valid access-log row, with ``batch_date`` and raw ``keep`` columns first."""
+def features_all(spark: SparkSession, tables_dir: str, keep: Sequence[str] = (), date=None) -> DataFrame:
+    """Features of every valid access-log row, with ``batch_date`` and raw ``keep`` columns first.
+
+    With ``date``, only that landing batch is read (the filter reaches the scan).
+    """
     prepare(spark)
     raw = tables.access_logs(spark, tables_dir)
+    if date is not None:
+        raw = raw.where(F.col("batch_date") == date_literal(date))
     raw_keep = [c for c in keep if c not in FEATURE_COLUMNS]
     return preprocess(raw, keep=["batch_date", *raw_keep])
 
@@ -28,9 +33,14 @@ def scored_all(
     tables_dir: str,
     keep: Sequence[str] = (),
     params: DetectorParams = DEFAULT_PARAMS,
+    date=None,
 ) -> DataFrame:
-    """Every batch scored against its own centroid: ``batch_date, *keep``, scored columns."""
-    feats = features_all(spark, tables_dir, keep)
+    """Every batch scored against its own centroid: ``batch_date, *keep``, scored columns.
+
+    A batch's centroid depends only on its own rows, so restricting to
+    ``date`` before fitting gives the same scores for that batch.
+    """
+    feats = features_all(spark, tables_dir, keep, date)
     return detect(feats, by=["batch_date"], params=params, keep=keep)
 
 

@@ -102,13 +102,11 @@ def export_reports_json(spark: SparkSession, tables_dir: str, date=None, root: s
     documents (one small row each) are written.
     """
     prepare(spark)
-    scored = scored_all(spark, tables_dir)
-    if date is not None:
-        scored = scored.where(F.col("batch_date") == date_literal(date))
-    stats = rep.anomaly_stats(scored).select(
-        F.lit("stats").alias("report"), F.to_json(F.struct("total_anomalies", "status")).alias("json")
-    )
-    top = rep.top_anomalies(scored, 10)
+    scored = scored_all(spark, tables_dir, date=date)
+    # One scoring pass: the total is observed while the top ten are taken.
+    top = rep.top_anomalies_with_total(scored, 10)
+    stats_doc = json.dumps({"total_anomalies": _total_of(top), "status": "success"})
+    stats = spark.createDataFrame([("stats", stats_doc)], "report string, json string")
     items = top.agg(
         F.sort_array(F.collect_list(F.struct("rank", F.struct("ip", "time", "score", "resp_time", "status").alias("r"))))
         .alias("items")
@@ -123,6 +121,12 @@ def export_reports_json(spark: SparkSession, tables_dir: str, date=None, root: s
     return spark.read.text(root).select("report", F.col("value").alias("json"))
 
 
+def _total_of(top: DataFrame) -> int:
+    """The flagged total carried by a top-k report (0 when the report is empty)."""
+    row = top.select("total_anomalies").first()
+    return 0 if row is None else int(row[0])
+
+
 def json_value(text: str):
     """Decode a report document (helper for consumers and tests)."""
     return json.loads(text)

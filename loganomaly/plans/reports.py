@@ -36,10 +36,7 @@ def single_batch_top_anomalies(spark: SparkSession, tables_dir: str, k: int = 10
 
 
 def _scored_for(spark: SparkSession, tables_dir: str, date=None, keep=()) -> DataFrame:
-    scored = scored_all(spark, tables_dir, keep=keep)
-    if date is not None:
-        scored = scored.where(F.col("batch_date") == date_literal(date))
-    return scored
+    return scored_all(spark, tables_dir, keep=keep, date=date)
 
 
 def top_anomalies(spark: SparkSession, tables_dir: str, date=None, k: int = 10) -> DataFrame:

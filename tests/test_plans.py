@@ -26,11 +26,33 @@ def test_top_k_is_take_ordered(spark):
 
 def test_scan_reads_only_needed_columns(spark):
     df = reports.anomaly_stats(spark, tables_dir("sf0.001"))
-    plan = plan_of(df)
-    assert "url" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan else True
+    df.collect()
+    schemas = [line.split("ReadSchema: ")[1] for line in plan_of(df).split("\n") if "ReadSchema: " in line]
+    assert schemas
+    for schema in schemas:
+        assert "url" not in schema and "file_id" not in schema and "line_no" not in schema
 
 
 def test_per_batch_top_k_limits_before_shuffle(spark):
     df = reports.top_anomalies_by_batch(spark, tables_dir("sf0.001"))
     df.collect()
     assert "WindowGroupLimit" in plan_of(df)
+
+
+def test_small_side_falls_back_to_a_shuffle_join_beyond_its_bound(spark):
+    from pyspark.sql import functions as F
+
+    from loganomaly.operators.centroid import fit_centroids
+    from loganomaly.operators.joins import attach_small
+    from loganomaly.plans.common import features_all
+
+    feats = features_all(spark, tables_dir("sf0.001"))
+    cents = fit_centroids(feats, ["batch_date"])
+    wide = attach_small(feats, cents, ["batch_date"], max_broadcast_rows=0)
+    narrow = attach_small(feats, cents, ["batch_date"])
+    assert "BroadcastHashJoin" not in plan_of(wide) or "SortMergeJoin" in plan_of(wide)
+    cols = ["batch_date", "ip", "event_time", "mean_response_time"]
+    a = sorted(map(tuple, wide.select(*cols).fillna("").collect()), key=str)
+    b = sorted(map(tuple, narrow.select(*cols).fillna("").collect()), key=str)
+    assert a == b and len(a) == feats.count()
+    assert narrow.where(F.col("mean_hour").isNull()).count() == 0
