@@ -48,11 +48,17 @@ def test_small_side_falls_back_to_a_shuffle_join_beyond_its_bound(spark):
 
     feats = features_all(spark, tables_dir("sf0.001"))
     cents = fit_centroids(feats, ["batch_date"])
-    wide = attach_small(feats, cents, ["batch_date"], max_broadcast_rows=0)
     narrow = attach_small(feats, cents, ["batch_date"])
-    assert "BroadcastHashJoin" not in plan_of(wide) or "SortMergeJoin" in plan_of(wide)
+    assert "BroadcastHashJoin" in plan_of(narrow)
     cols = ["batch_date", "ip", "event_time", "mean_response_time"]
-    a = sorted(map(tuple, wide.select(*cols).fillna("").collect()), key=str)
     b = sorted(map(tuple, narrow.select(*cols).fillna("").collect()), key=str)
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wide = attach_small(feats, cents, ["batch_date"], max_broadcast_rows=0)
+        assert "SortMergeJoin" in plan_of(wide)
+        a = sorted(map(tuple, wide.select(*cols).fillna("").collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
     assert a == b and len(a) == feats.count()
     assert narrow.where(F.col("mean_hour").isNull()).count() == 0
