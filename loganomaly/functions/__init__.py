@@ -11,7 +11,6 @@ from loganomaly.functions.parsing import (
     method_index,
     error_flag,
     status_code,
-    valid_time_text,
 )
 from loganomaly.functions.scoring import weighted_distance, threshold_flag
 from loganomaly.functions.formatting import report_time
@@ -23,7 +22,6 @@ __all__ = [
     "method_index",
     "error_flag",
     "status_code",
-    "valid_time_text",
     "weighted_distance",
     "threshold_flag",
     "report_time",

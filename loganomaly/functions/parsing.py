@@ -19,8 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wall-time pattern of the first 19 characters of a request time.
-TIME_PREFIX_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}"
+# Wall-time format of the first 19 characters of a request time.
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 # Plain decimal or scientific notation with surrounding white space.
@@ -34,11 +33,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def valid_time_text(text: Column | str) -> Column:
-    """True when the text starts with a zero-padded ``yyyy-MM-ddTHH:mm:ss``."""
-    return F.coalesce(_col(text).rlike(TIME_PREFIX_PATTERN), F.lit(False))
-
-
 def event_time(text: Column | str) -> Column:
     """The wall time of a request-time text to the second, or null if invalid.
 

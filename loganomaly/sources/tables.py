@@ -9,7 +9,6 @@ A missing table raises.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ACCESS_LOGS = "access_logs"
 LOG_LINES = "log_lines"
@@ -54,8 +53,3 @@ def detector_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "error_weight", "method_scale", "error_floor",
     )
 
-
-def earliest_batch_date(df: DataFrame, column: str = "batch_date"):
-    """The earliest batch date of a table (one value to the driver), or None."""
-    row = df.agg(F.min(column).alias("d")).first()
-    return None if row is None else row["d"]

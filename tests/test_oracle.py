@@ -59,7 +59,7 @@ def test_every_sql_has_a_job():
     assert set(oracle_queries()) <= set(JOBS)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("sf", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, name, sf):
     folder = tables_dir(sf)
