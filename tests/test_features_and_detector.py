@@ -182,3 +182,35 @@ def test_batches_get_their_own_centroid(spark):
     day1 = {r["ip"]: r["anomaly_score"] for r in scored.where("batch_date = '2025-01-10'").collect()}
     assert day1 == pytest.approx(alone)
     assert scored.where("batch_date = '2025-01-11'").count() == 3
+
+
+def test_reports_do_not_depend_on_the_session_zone(spark):
+    from conftest import tables_dir
+    from loganomaly.plans import reports
+
+    sf = tables_dir("sf0.001")
+    utc = [tuple(r) for r in reports.top_anomalies(spark, sf).orderBy("rank").collect()]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = [tuple(r) for r in reports.top_anomalies(spark, sf).orderBy("rank").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
+
+
+def test_ties_give_the_same_ten_under_any_partitioning(spark):
+    rows = [(f"10.0.1.{i % 3}", "2025-01-10T12:00:00", "POST", "500", "50", 1) for i in range(14)]
+    rows += [(f"10.0.2.{i}", "2025-01-10T12:00:00", "GET", "200", "100", 0) for i in range(40)]
+    feats = preprocess(raw_frame(spark, rows))
+    base = [tuple(r) for r in rep.top_anomalies(detect(feats, by=[]), 10).collect()]
+    assert len(base) == 10
+    for n in (1, 3, 7):
+        again = [tuple(r) for r in rep.top_anomalies(detect(feats.repartition(n), by=[]), 10).collect()]
+        assert again == base
+
+
+def test_flagged_row_with_null_status_is_reported(spark):
+    rows = [(f"10.0.0.{i}", "2025-01-10T12:00:00", "GET", "200", "100", 0) for i in range(20)]
+    rows.append(("10.0.0.99", "2025-01-10T03:00:00", "DELETE", "oops", "90000", 1))
+    top = rep.top_anomalies(detect(preprocess(raw_frame(spark, rows)), by=[]), 10).collect()
+    assert [r["ip"] for r in top] == ["10.0.0.99"] and top[0]["status"] is None
