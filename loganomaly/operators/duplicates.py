@@ -11,15 +11,13 @@ KEY = ["batch_date", "file_id", "line_no"]
 def duplicate_counts(raw: DataFrame) -> DataFrame:
     """Per batch: ``n_rows, distinct_rows, extra_copies, repeated_keys``.
 
-    Rows are compared on every column, nulls equal to nulls. The data is
-    hash-partitioned once on the record position; the grouping by whole row
-    and then by position both reuse that partitioning, so the rows are
-    shuffled a single time. A position holds a handful of copies at most, so
-    no partition is hot even when one batch or client is.
+    Rows are compared on every column, nulls equal to nulls. Grouping by the
+    whole row first aggregates partially in every map task, so even a row
+    copied millions of times leaves each task as one row with its count; the
+    second grouping, by position, then moves distinct rows only.
     """
     cols = raw.columns
-    by_position = raw.repartition(*KEY)
-    per_row = by_position.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     per_key = per_row.groupBy(*KEY).agg(
         F.sum("copies").alias("n"),
         F.count(F.lit(1)).alias("variants"),

@@ -56,12 +56,13 @@ def listing_counts(listing: DataFrame) -> DataFrame:
 def file_audit(listing: DataFrame, records: DataFrame, lines: DataFrame) -> DataFrame:
     """Every listed file with the rows read from it.
 
-    Positions of both tables are hash-partitioned once by file; the
-    per-line and per-file counts both reuse that partitioning, and the join
+    Positions are counted per (file, line) with map-side partial counts, so
+    repeated lines collapse before the shuffle; the per-file counts are
+    partial again, so one very large file does not load one task; the join
     with the listing moves per-file counts only.
     """
     positions = records.select("file_id", "line_no").unionByName(lines.select("file_id", "line_no"))
-    per_line = positions.repartition("file_id").groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    per_line = positions.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("n"))
     per_file = per_line.groupBy("file_id").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         F.count("line_no").cast("bigint").alias("distinct_lines"),
