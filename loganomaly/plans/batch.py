@@ -26,7 +26,7 @@ from loganomaly.schemas import ACCESS_LOGS_SCHEMA, FEATURES_SCHEMA, SCORED_SCHEM
 from loganomaly.session import prepare, work_dir
 from loganomaly.sources import catalog, store, tables
 from loganomaly.sources.jsonl import read_json_records
-from loganomaly.sources.landing import land_lines
+from loganomaly.sources.landing import land_files, land_lines
 
 log = logging.getLogger("loganomaly")
 
@@ -168,8 +168,28 @@ def run_batch(spark: SparkSession, tables_dir: str, date=None, root: str | None
     root = _root(spark, root, "run_batch")
     lines = lines_all.where(F.col("batch_date") == date_literal(date))
     landed = land_lines(lines, f"{root}/raw", date)
-    n_files = store.file_count(spark, landed)
-    log.info("batch %s landed in %d files", date, n_files)
+    return process_landed(spark, landed, root, date)
+
+
+def run_landed_files(spark: SparkSession, source: str, date, root: str) -> DataFrame:
+    """The same job for JSON Lines files on storage: land the files matched by
+    ``source`` (for example ``…/date=D/*/*.json``, the class folders of one date)
+    in one flat folder, then process it like ``run_batch``. Raises when nothing
+    matches ``source``.
+    """
+    prepare(spark)
+    landed = land_files(spark, source, f"{root.rstrip('/')}/raw", date)
+    return process_landed(spark, landed, root.rstrip("/"), date)
+
+
+def process_landed(spark: SparkSession, landed: str, root: str, date) -> DataFrame:
+    """Read a landed flat folder with the explicit text schema and run the batch.
+
+    Publishes validation counts, replaces the date's features and results,
+    registers and refreshes ``detected_anomalies``, and returns its rows of
+    ``date``.
+    """
+    log.info("batch %s landed in %d files", date, store.file_count(spark, landed))
     records = read_json_records(spark, landed)
     store.replace_batch(validation_counts(records.withColumn("batch_date", date_literal(date))),
                         f"{root}/validation", date)

@@ -22,6 +22,16 @@ def land_lines(lines: DataFrame, root: str, date, line_col: str = "line") -> str
     return path
 
 
+def land_files(spark: SparkSession, source: str, root: str, date) -> str:
+    """Copy every line of the files matched by ``source`` (a folder or glob, for
+    example the class folders of one date) into the flat folder ``root/date=D``.
+
+    Raises when nothing matches ``source``.
+    """
+    lines = spark.read.option("lineSep", "\n").text(source).select(F.col("value").alias("line"))
+    return land_lines(lines, root, date)
+
+
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """A landed folder read back as text, one row per line (``line``)."""
     return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))

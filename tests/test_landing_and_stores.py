@@ -169,3 +169,23 @@ def test_parse_log_lines_against_python_json(spark):
         elif line.strip():
             assert r["broken"], line
     assert checked > 0
+
+
+def test_class_folders_land_and_score_like_the_table(spark, scratch):
+    sf = tables_dir("sf0.001")
+    folders = f"{scratch}/landing"
+    landing.write_jsonl_batches(spark, sf, root=folders)
+    raw = spark.read.parquet(f"{sf}/access_logs.parquet")
+    d = raw.agg(F.min("batch_date")).first()[0]
+    got = batch.run_landed_files(spark, f"{folders}/date={d}/*/*.json", d, f"{scratch}/pipeline")
+    want = batch.detect_batch(spark, sf, date=d, root=f"{scratch}/direct")
+    cols = ["ip", "event_time", "status", "response_time", "label", "prediction"]
+
+    def key(t):
+        return tuple((v is None, str(v)) for v in t)
+
+    assert sorted((tuple(r) for r in got.select(*cols).collect()), key=key) == sorted(
+        (tuple(r) for r in want.select(*cols).collect()), key=key)
+    assert store.file_count(spark, f"{scratch}/pipeline/raw/date={d}") >= 1
+    with pytest.raises(AnalysisException):
+        batch.run_landed_files(spark, f"{scratch}/no-such-folder/*.json", d, f"{scratch}/pipeline")
