@@ -13,12 +13,6 @@ RAW_FIELDS = ["timestamp", "ip", "method", "url", "status", "response_time", "la
 # that a quoted label does not turn the whole line into a corrupt record.
 RAW_JSON_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_FIELDS])
 
-CORRUPT_COLUMN = "_corrupt_record"
-
-RAW_JSON_SCHEMA_WITH_CORRUPT = T.StructType(
-    RAW_JSON_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())]
-)
-
 # access_logs: raw records as landed, all text, with their file position.
 ACCESS_LOGS_SCHEMA = T.StructType(
     [

@@ -9,20 +9,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loganomaly.functions.parsing import label_value
-from loganomaly.schemas import (
-    CORRUPT_COLUMN,
-    RAW_FIELDS,
-    RAW_JSON_SCHEMA_WITH_CORRUPT,
-)
+from loganomaly.schemas import RAW_FIELDS, RAW_JSON_SCHEMA
 
+# Strict JSON except for the NaN and Infinity number tokens the feed carries;
+# single-quoted strings, comments and unquoted names make a line broken.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "allowNonNumericNumbers": "true",
+    "allowSingleQuotes": "false",
+    "allowComments": "false",
+    "allowUnquotedFieldNames": "false",
 }
 
+# A line is parsed as the only element of a JSON array: a second object or
+# any trailing text then breaks the array, so exactly one complete object
+# parses and nothing else does.
+_LINE_AS_ARRAY = T.ArrayType(RAW_JSON_SCHEMA)
+
 # A non-numeric number token (NaN, Infinity) read into a text field comes back
 # quoted; unquote it so the text reads back as the same number.
 _QUOTED_SPECIAL_NUMBER = r'^"([+-]?(NaN|Infinity|INF))"$'
@@ -43,22 +49,21 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str,
     Values are the text of each key (JSON strings decoded, numbers as their
     text); a missing key or JSON null gives null; ``label`` is an integer. A
     line that is not exactly one JSON object (malformed, truncated, an array,
-    plain text, or trailing text after the object) is ``broken`` with all
+    plain text, two objects, or text after the object) is ``broken`` with all
     fields null. Works on batch and streaming frames alike.
     """
     line = F.col(line_col)
-    parsed = F.from_json(line, RAW_JSON_SCHEMA_WITH_CORRUPT, JSON_OPTIONS)
-    trimmed = F.trim(line)
-    complete = trimmed.startswith("{") & trimmed.endswith("}")
-    with_parsed = lines.where(~is_blank(line)).select(*keep, parsed.alias("_j"), complete.alias("_complete"))
-    broken = F.col("_j").isNull() | F.col(f"_j.{CORRUPT_COLUMN}").isNotNull() | ~F.col("_complete")
+    parsed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), _LINE_AS_ARRAY, JSON_OPTIONS)
+    with_parsed = lines.where(~is_blank(line)).select(
+        *keep, parsed.alias("_a"), line.rlike(r"\}\s*$").alias("_closed")
+    )
+    arr = F.col("_a")
+    ok = arr.isNotNull() & (F.size(arr) == 1) & arr[0].isNotNull() & F.col("_closed")
+    broken = ~F.coalesce(ok, F.lit(False))
 
     def field(name: str) -> Column:
-        value = F.col(f"_j.{name}")
-        if name in ("status", "response_time"):
-            value = _number_text(value)
-        if name == "label":
-            value = label_value(value)
+        value = arr[0][name]
+        value = label_value(value) if name == "label" else _number_text(value)
         return F.when(~broken, value).alias(name)
 
     return with_parsed.select(*keep, *[field(c) for c in RAW_FIELDS], broken.alias("broken"))
@@ -67,23 +72,13 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str,
 def read_json_records(spark: SparkSession, path: str) -> DataFrame:
     """Raw records of a landed folder of JSON Lines files, with the explicit text schema.
 
-    Broken lines give rows with null fields (dropped later by the time
-    check); blank lines give none. Raises when the folder is missing.
+    The folder is read as text and every line parsed as in
+    ``parse_json_lines``: broken lines give rows with null fields (dropped
+    later by the time check); blank lines give none. Raises when the folder
+    is missing.
     """
-    df = (
-        spark.read.schema(RAW_JSON_SCHEMA_WITH_CORRUPT)
-        .options(**JSON_OPTIONS)
-        .option("lineSep", "\n")
-        .json(path)
-    )
-    return df.select(
-        *[
-            (label_value(F.col(c)) if c == "label"
-             else _number_text(F.col(c)) if c in ("status", "response_time")
-             else F.col(c)).alias(c)
-            for c in RAW_FIELDS
-        ]
-    )
+    text = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+    return parse_json_lines(text).drop("broken")
 
 
 def write_class_folders(records: DataFrame, root: str) -> None:
