@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loganomaly.schemas import CENTROID_COLUMNS
 
 FEATURE_FOR_MEAN = {
     "mean_response_time": "response_time",
@@ -52,7 +51,3 @@ def fit_centroids(features: DataFrame, by: Sequence[str] = ("batch_date",)) -> D
 def fit_centroids_annotated(annotated: DataFrame, by: Sequence[str] = ("batch_date",)) -> DataFrame:
     """Centroids from annotated raw rows, so batches without valid rows get 0.0."""
     return annotated.groupBy(*by).agg(*centroid_aggregates(F.col("valid")))
-
-
-def centroid_columns() -> list[str]:
-    return list(CENTROID_COLUMNS)

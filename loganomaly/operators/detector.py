@@ -18,7 +18,6 @@ from loganomaly.functions.scoring import threshold_flag, weighted_distance
 from loganomaly.operators.centroid import fit_centroids
 from loganomaly.operators.joins import attach_small
 from loganomaly.params import DetectorParams, DEFAULT_PARAMS
-from loganomaly.schemas import SCORED_COLUMNS
 
 
 def _score_projection(with_centroid: DataFrame, by: Sequence[str], keep: Sequence[str], params: DetectorParams) -> DataFrame:
@@ -93,7 +92,3 @@ def detect(
     defined behaviour.
     """
     return score_against(features, fit_centroids(features, by), by, params, keep)
-
-
-def scored_columns(by: Sequence[str] = ("batch_date",)) -> list[str]:
-    return [*by, *SCORED_COLUMNS]

@@ -176,4 +176,3 @@ def label_classifier(spark: SparkSession, tables_dir: str, test_date=None) -> Da
         "batch_date", "ip", "event_time", F.col("status").cast("bigint").alias("status"),
         "response_time", "label", "probability", "prediction",
     )
-

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loganomaly.operators.centroid import centroid_aggregates
+from loganomaly.operators.centroid import centroid_aggregates, fit_centroids_annotated
 from loganomaly.operators.detector import detect, score_against
 from loganomaly.operators.features import annotate, preprocess, quarantine
 from loganomaly.operators.validation import validation_counts
@@ -114,7 +114,7 @@ def fit_centroid(spark: SparkSession, tables_dir: str, root: str | None = None)
     prepare(spark)
     root = _root(spark, root, "fit_centroid")
     ann = annotate(tables.access_logs(spark, tables_dir), keep=["batch_date"])
-    cents = ann.groupBy("batch_date").agg(*centroid_aggregates(F.col("valid")))
+    cents = fit_centroids_annotated(ann)
     path = f"{root}/centroids"
     cents.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -125,8 +125,3 @@ def _total_of(top: DataFrame) -> int:
     """The flagged total carried by a top-k report (0 when the report is empty)."""
     row = top.select("total_anomalies").first()
     return 0 if row is None else int(row[0])
-
-
-def json_value(text: str):
-    """Decode a report document (helper for consumers and tests)."""
-    return json.loads(text)

@@ -79,5 +79,3 @@ SCORED_SCHEMA = T.StructType(
 )
 
 CENTROID_COLUMNS = ["mean_response_time", "mean_hour", "mean_is_error", "mean_method_idx"]
-
-REPORT_COLUMNS = ["ip", "time", "score", "resp_time", "status"]

@@ -52,4 +52,3 @@ def detector_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "setting_id", "name", "threshold", "top_k", "latency_scale", "hour_scale",
         "error_weight", "method_scale", "error_floor",
     )
-

@@ -38,4 +38,3 @@ def valid_features(lines: DataFrame) -> DataFrame:
     """Feature rows of valid records, with ``batch_date`` and ``arrival_time`` first."""
     records = parsed_records(lines).where(~F.col("broken"))
     return preprocess(records, keep=["batch_date", "arrival_time"])
-
