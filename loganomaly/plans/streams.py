@@ -57,7 +57,10 @@ def _root(spark: SparkSession, root: str | None, name: str) -> str:
 def _partials(spark, tables_dir, root, name, partial, merge, schema) -> DataFrame:
     prepare(spark)
     root = _root(spark, root, name)
-    _run(jobs.partial_aggregate_job(_lines(spark, tables_dir), f"{root}/out", f"{root}/checkpoint", partial, name=name))
+    q = jobs.partial_aggregate_job(
+        _lines(spark, tables_dir), f"{root}/out", f"{root}/checkpoint", partial, name=name, merge=merge
+    )
+    _run(q)
     return merge(jobs.read_partials(spark, f"{root}/out", schema))
 
 
@@ -118,7 +121,7 @@ def stream_dedup_deliveries(spark: SparkSession, tables_dir: str, root: str | No
     """Each distinct non-blank line once, with its first arrival and delivery count."""
     return _partials(
         spark, tables_dir, root, "stream_dedup_deliveries", jobs.delivery_partial, jobs.merge_deliveries,
-        "line string, first_arrival timestamp_ntz, deliveries bigint",
+        "line string, first_arrival timestamp, deliveries bigint",
     )
 
 

@@ -80,12 +80,51 @@ def _write_partial(df: DataFrame, out: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{out}/mb={batch_id}")
 
 
+# Merged snapshots of a job's partials live beside them, never inside, so the
+# partial folder stays a clean ``mb=`` partitioned table.
+def _snapshots(out: str) -> str:
+    return f"{out.rstrip('/')}_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, out: str) -> tuple[DataFrame | None, int]:
+    try:
+        snaps = spark.read.parquet(_snapshots(out))
+    except AnalysisException:
+        return None, -1
+    upto = snaps.agg(F.max("upto")).first()[0]
+    return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
 def read_partials(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """All per-micro-batch outputs of a job (empty when none was written yet)."""
+    """Every partial output of a job: the latest merged snapshot plus the
+    per-micro-batch outputs written after it (empty when nothing was written)."""
+    snap, upto = _latest_snapshot(spark, out)
     try:
-        return spark.read.parquet(out).drop("mb")
+        parts = spark.read.parquet(out).where(F.col("mb") > upto).drop("mb")
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        parts = spark.createDataFrame([], schema)
+    return parts if snap is None else snap.unionByName(parts)
+
+
+def compact_partials(
+    spark: SparkSession, out: str, merge: Callable[[DataFrame], DataFrame], upto: int
+) -> None:
+    """Merge the snapshot and every partial up to batch ``upto`` into a new snapshot.
+
+    ``merge`` must map partial rows to partial rows (sums, minima, maxima, a
+    top-k), so snapshots can be merged again. Only settled batches may be
+    compacted: a stream replays at most its latest batch. Nothing is deleted;
+    old folders are left to the storage's retention policy.
+    """
+    snap, done = _latest_snapshot(spark, out)
+    if upto <= done:
+        return
+    parts = spark.read.parquet(out).where((F.col("mb") > done) & (F.col("mb") <= upto)).drop("mb")
+    rows = parts if snap is None else snap.unionByName(parts)
+    merge(rows).write.mode("overwrite").parquet(f"{_snapshots(out)}/upto={upto}")
+
+
+DEFAULT_COMPACT_EVERY = 100
 
 
 # ---------------------------------------------------------------- aggregates
@@ -97,11 +136,21 @@ def partial_aggregate_job(
     partial: Callable[[DataFrame], DataFrame],
     trigger: str | None = None,
     name: str = "partials",
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Run ``partial`` on each micro-batch's lines and keep its result per batch id."""
+    """Run ``partial`` on each micro-batch's lines and keep its result per batch id.
+
+    With ``merge``, every ``compact_every`` batches the settled partials are
+    merged into a snapshot, so reading the result never has to open more
+    than ``compact_every`` batch folders plus one snapshot.
+    """
+    spark = lines.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_partial(partial(batch), out, batch_id)
+        if merge is not None and batch_id > 0 and batch_id % compact_every == 0:
+            compact_partials(spark, out, merge, batch_id - 1)
 
     return _start(lines, handle, checkpoint, trigger, name)
 
@@ -176,14 +225,14 @@ def merge_ip_counts(partials: DataFrame) -> DataFrame:
 def delivery_partial(lines: DataFrame) -> DataFrame:
     non_blank = lines.where(~F.col("line").rlike(r"^\s*$"))
     return non_blank.groupBy("line").agg(
-        F.min("arrival_time").alias("first_arrival"),
+        F.min(F.col("arrival_time").cast("timestamp")).alias("first_arrival"),
         F.count(F.lit(1)).alias("deliveries"),
     )
 
 
 def merge_deliveries(partials: DataFrame) -> DataFrame:
     return partials.groupBy("line").agg(
-        F.min("first_arrival").cast("timestamp").alias("first_arrival"),
+        F.min("first_arrival").alias("first_arrival"),
         F.sum("deliveries").cast("bigint").alias("deliveries"),
     )
 
@@ -198,17 +247,31 @@ def live_report_job(
     params: DetectorParams = DEFAULT_PARAMS,
     trigger: str | None = LIVE_TRIGGER,
     name: str = "live_anomaly_report",
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Per micro-batch: its flagged count and its own top k, kept per batch id."""
+    """Per micro-batch: its flagged count and its own top k, kept per batch id.
+
+    Every ``compact_every`` batches the settled counts are summed and the
+    settled top-ks reduced to one top k in snapshots.
+    """
+    spark = lines.sparkSession
+
+    def top_k(rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*rep.report_order()).limit(params.top_k)
+
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.agg(F.coalesce(F.sum("flagged"), F.lit(0)).cast("bigint").alias("flagged"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         flagged = rep.flagged(score_fixed(valid_features(batch), c, params)).persist()
         try:
             _write_partial(flagged.agg(F.count(F.lit(1)).alias("flagged")), f"{out}/counts", batch_id)
-            top = flagged.orderBy(*rep.report_order()).limit(params.top_k)
-            _write_partial(top.drop("batch_date"), f"{out}/top", batch_id)
+            _write_partial(top_k(flagged).drop("batch_date"), f"{out}/top", batch_id)
         finally:
             flagged.unpersist()
+        if batch_id > 0 and batch_id % compact_every == 0:
+            compact_partials(spark, f"{out}/counts", total, batch_id - 1)
+            compact_partials(spark, f"{out}/top", top_k, batch_id - 1)
 
     return _start(lines, handle, checkpoint, trigger, name)
 

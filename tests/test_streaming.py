@@ -119,3 +119,32 @@ def test_dedup_and_late_arrivals_match_batch(spark):
     late = rows(streams.stream_late_arrivals(spark, sf))
     assert late == rows(jobs.merge_late_arrivals(jobs.late_arrival_partial(lines)))
     assert sum(r[1] for r in late) == valid_features(lines).count()
+
+
+def test_compacted_partials_give_the_same_result(spark, scratch):
+    lines, parts = feed_parts(spark)
+    feed, out, ckpt = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ckpt"
+    for part in parts:
+        arrive(part, feed)
+    q = jobs.partial_aggregate_job(stream(spark, feed), out, ckpt, jobs.ip_partial,
+                                   merge=jobs.merge_ip_counts, compact_every=2)
+    run(q)
+    schema = "ip string, requests bigint, errors bigint, last_seen timestamp"
+    assert os.path.isdir(f"{out}_snapshots")
+    got = rows(jobs.merge_ip_counts(jobs.read_partials(spark, out, schema)))
+    assert got == rows(jobs.merge_ip_counts(jobs.ip_partial(lines)))
+    jobs.compact_partials(spark, out, jobs.merge_ip_counts, PARTS - 1)
+    assert rows(jobs.merge_ip_counts(jobs.read_partials(spark, out, schema))) == got
+
+
+def test_live_report_with_compaction_equals_batch(spark, scratch):
+    lines, parts = feed_parts(spark)
+    sf = tables_dir("sf0.001")
+    c = streams.fixed_centroid(spark, sf)
+    feed, out, ckpt = f"{scratch}/feed", f"{scratch}/live", f"{scratch}/ckpt"
+    for part in parts:
+        arrive(part, feed)
+    run(jobs.live_report_job(stream(spark, feed), out, ckpt, c, trigger=None, compact_every=2))
+    got = [tuple(r) for r in jobs.merge_live_report(spark, out).orderBy("rank").collect()]
+    want = [tuple(r) for r in streams.batch_live_report(spark, sf, c).orderBy("rank").collect()]
+    assert [g[:3] + g[4:] for g in got] == [w[:3] + w[4:] for w in want]
