@@ -13,11 +13,10 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loganomaly.operators import reports as rep
 from loganomaly.operators.centroid import fit_centroids
-from loganomaly.plans.common import date_literal, features_all, resolve_date
+from loganomaly.plans.common import features_all, resolve_date
 from loganomaly.session import prepare, work_dir
 from loganomaly.sources import tables
 from loganomaly.streaming import jobs
@@ -41,9 +40,8 @@ def fixed_centroid(spark: SparkSession, tables_dir: str, date=None) -> jobs.Cent
 
     Four numbers: the model a live scorer applies to every arriving record.
     """
-    feats = features_all(spark, tables_dir)
     date = resolve_date(tables.access_logs(spark, tables_dir), date)
-    row = fit_centroids(feats.where(F.col("batch_date") == date_literal(date)), by=[]).first()
+    row = fit_centroids(features_all(spark, tables_dir, date=date), by=[]).first()
     return jobs.Centroid(
         float(row["mean_response_time"]), float(row["mean_hour"]),
         float(row["mean_is_error"]), float(row["mean_method_idx"]),

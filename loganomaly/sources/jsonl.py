@@ -35,12 +35,17 @@ _QUOTED_SPECIAL_NUMBER = r'^"([+-]?(NaN|Infinity|INF))"$'
 
 
 def _number_text(c: Column) -> Column:
-    return F.regexp_replace(c, _QUOTED_SPECIAL_NUMBER, "$1")
+    # Only a value starting with a quote can need it; the check is cheap.
+    return F.when(c.startswith('"'), F.regexp_replace(c, _QUOTED_SPECIAL_NUMBER, "$1")).otherwise(c)
+
+
+# White space around a line: space, tab, line feed, vertical tab, form feed, carriage return.
+_WHITE = " \t\n\u000b\f\r"
 
 
 def is_blank(line: Column) -> Column:
     """Empty or only white space."""
-    return line.rlike(r"^\s*$")
+    return F.trim(line, F.lit(_WHITE)) == F.lit("")
 
 
 def parse_json_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -54,15 +59,15 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str,
     """
     line = F.col(line_col)
     parsed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), _LINE_AS_ARRAY, JSON_OPTIONS)
-    with_parsed = lines.where(~is_blank(line)).select(
-        *keep, parsed.alias("_a"), line.rlike(r"\}\s*$").alias("_closed")
-    )
+    closed = F.rtrim(line, F.lit(_WHITE)).endswith("}")
+    with_parsed = lines.where(~is_blank(line)).select(*keep, parsed.alias("_a"), closed.alias("_closed"))
     arr = F.col("_a")
-    ok = arr.isNotNull() & (F.size(arr) == 1) & arr[0].isNotNull() & F.col("_closed")
+    record = F.get(arr, 0)
+    ok = arr.isNotNull() & (F.size(arr) == 1) & record.isNotNull() & F.col("_closed")
     broken = ~F.coalesce(ok, F.lit(False))
 
     def field(name: str) -> Column:
-        value = arr[0][name]
+        value = record[name]
         value = label_value(value) if name == "label" else _number_text(value)
         return F.when(~broken, value).alias(name)
 
