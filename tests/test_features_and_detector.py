@@ -12,7 +12,8 @@ from loganomaly.operators.features import annotate, preprocess, quarantine
 from loganomaly.operators import reports as rep
 from loganomaly.schemas import RAW_JSON_SCHEMA
 
-# ip, timestamp, method, status, response_time, label -- a hand-checkable batch
+# Request rows made up for the test: a hand-checkable batch of
+# ip, timestamp, method, status, response_time, label.
 GOLDEN = [
     ("10.0.0.1", "2025-01-10T12:00:00.123456", "GET", "200", "100", 0),
     ("10.0.0.2", "2025-01-10T00:00:00", "GET", "200", "200", 0),
@@ -199,6 +200,7 @@ def test_reports_do_not_depend_on_the_session_zone(spark):
 
 
 def test_ties_give_the_same_ten_under_any_partitioning(spark):
+    # Rows made up for the test: fourteen identical error requests and normal traffic.
     rows = [(f"10.0.1.{i % 3}", "2025-01-10T12:00:00", "POST", "500", "50", 1) for i in range(14)]
     rows += [(f"10.0.2.{i}", "2025-01-10T12:00:00", "GET", "200", "100", 0) for i in range(40)]
     feats = preprocess(raw_frame(spark, rows))
@@ -210,6 +212,7 @@ def test_ties_give_the_same_ten_under_any_partitioning(spark):
 
 
 def test_flagged_row_with_null_status_is_reported(spark):
+    # Rows made up for the test; the last one has an unreadable status.
     rows = [(f"10.0.0.{i}", "2025-01-10T12:00:00", "GET", "200", "100", 0) for i in range(20)]
     rows.append(("10.0.0.99", "2025-01-10T03:00:00", "DELETE", "oops", "90000", 1))
     top = rep.top_anomalies(detect(preprocess(raw_frame(spark, rows)), by=[]), 10).collect()

@@ -21,6 +21,8 @@ scalar = st.one_of(
 label = st.one_of(st.none(), st.integers(0, 1), st.sampled_from(["0", "1"]))
 
 
+# Log lines generated for the test, some deliberately corrupted (cut short,
+# trailing junk, single quotes) to exercise the broken-line handling.
 @st.composite
 def records(draw):
     keys = draw(st.lists(st.sampled_from(FIELDS), unique=True))

@@ -42,6 +42,7 @@ def model_time(text):
         return None
 
 
+# Texts generated for the test, valid and deliberately malformed.
 number_text = st.one_of(
     st.from_regex(r"\A[ \t]?[+-]?\d{1,6}(\.\d{0,3})?([eE][+-]?\d{1,3})?[ \t]?\Z"),
     st.text(alphabet="0123456789.eE+- \tdfxXpNaInfity_", max_size=10),
