@@ -99,12 +99,13 @@ def cluster_table(pts: DataFrame, centers: list[list[float]]) -> DataFrame:
 def distance_scores(
     features: DataFrame,
     centers: list[list[float]],
-    threshold: float = 2.0,
+    threshold: float | Column = 2.0,
     params: DetectorParams = DEFAULT_PARAMS,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each row's nearest cluster and its distance; flagged when the distance exceeds ``threshold``.
 
+    ``threshold`` may be a number or a Column (for example a scalar subquery).
     Rows without a latency get a null cluster and distance and are not flagged.
     """
     has_rt = F.col("response_time").isNotNull()
@@ -121,5 +122,6 @@ def distance_scores(
         "ip", "event_time", F.col("status").cast("bigint").alias("status"), "response_time", "label",
         F.when(has_rt, cluster).alias("cluster"),
         F.when(has_rt, dist).alias("distance"),
-        F.when(has_rt & (dist > F.lit(threshold)), F.lit(1)).otherwise(F.lit(0)).alias("prediction"),
+        F.when(has_rt & (dist > (threshold if isinstance(threshold, Column) else F.lit(threshold))), F.lit(1))
+        .otherwise(F.lit(0)).alias("prediction"),
     )

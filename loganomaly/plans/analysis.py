@@ -153,15 +153,19 @@ def kmeans_request_clusters(spark: SparkSession, tables_dir: str, k: int = 4, ro
     return spark.read.parquet(path)
 
 
-def kmeans_anomaly_scores(spark: SparkSession, tables_dir: str, k: int = 4, threshold: float = 2.0) -> DataFrame:
-    """Each request's distance to its nearest fitted center; flagged above ``threshold``.
-
-    The distance lives in the detector's scaled space, so the detector's
-    threshold of 2.0 reads the same way: a request far from every learned
-    traffic profile.
+def kmeans_anomaly_scores(
+    spark: SparkSession, tables_dir: str, k: int = 4, share: float = 0.01
+) -> DataFrame:
+    """Each request's distance to its nearest fitted center; the farthest ``share`` flagged.
+
+    Anomalous traffic can form a cluster of its own, so a fixed distance
+    would miss it; instead the cut is the approximate (1 - share) quantile
+    of all distances, one sketch pass, applied as a scalar subquery.
     """
-    feats, _, centers = _fit_request_clusters(spark, tables_dir, k)
-    return clustering.distance_scores(feats, centers, threshold, keep=["batch_date"])
+    feats, pts, centers = _fit_request_clusters(spark, tables_dir, k)
+    _, dist = clustering.nearest(centers)
+    cut = pts.select(dist.alias("d")).agg(F.percentile_approx("d", 1.0 - share, SCORE_ACCURACY)).scalar()
+    return clustering.distance_scores(feats, centers, cut, keep=["batch_date"])
 
 
 def label_classifier(spark: SparkSession, tables_dir: str, test_date=None) -> DataFrame:

@@ -120,11 +120,14 @@ def test_kmeans_laws(spark, scratch):
     assert all(r["size"] > 0 for r in table)
 
 
-def test_kmeans_scores_flag_far_rows(spark):
-    got = analysis.kmeans_anomaly_scores(spark, tables_dir("sf0.001"))
-    rows = got.collect()
-    assert all((r["prediction"] == 1) == (r["distance"] is not None and r["distance"] > 2.0) for r in rows)
-    assert all(r["distance"] is None or r["distance"] >= 0 for r in rows)
+def test_kmeans_scores_flag_the_farthest_share(spark):
+    rows = analysis.kmeans_anomaly_scores(spark, tables_dir("sf0.001")).collect()
+    dists = sorted(r["distance"] for r in rows if r["distance"] is not None)
+    flagged = [r["distance"] for r in rows if r["prediction"] == 1]
+    assert all(r["distance"] is not None for r in rows if r["prediction"] == 1)
+    assert 0 < len(flagged) <= 0.02 * len(dists) + 1
+    kept = [r["distance"] for r in rows if r["prediction"] == 0 and r["distance"] is not None]
+    assert min(flagged) >= max(kept)
 
 
 def test_label_classifier_beats_the_majority_guess(spark):
