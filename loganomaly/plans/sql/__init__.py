@@ -2,7 +2,7 @@
 
 Each ``<name>.sql`` file beside this module computes what the job of the
 same name returns, over the tables registered as views under their names.
-The shared prelude ``scored.sql`` defines the typed features and the
+The shared prelude ``_prelude.sql`` defines the typed features and the
 per-batch scores every report starts from.
 """
 
