@@ -148,3 +148,23 @@ def test_live_report_with_compaction_equals_batch(spark, scratch):
     got = [tuple(r) for r in jobs.merge_live_report(spark, out).orderBy("rank").collect()]
     want = [tuple(r) for r in streams.batch_live_report(spark, sf, c).orderBy("rank").collect()]
     assert [g[:3] + g[4:] for g in got] == [w[:3] + w[4:] for w in want]
+
+
+def test_live_report_runs_on_its_ten_second_trigger(spark, scratch):
+    lines, parts = feed_parts(spark)
+    sf = tables_dir("sf0.001")
+    c = streams.fixed_centroid(spark, sf)
+    feed, out, ckpt = f"{scratch}/feed", f"{scratch}/live", f"{scratch}/ckpt"
+    for part in parts:
+        arrive(part, feed)
+    q = jobs.live_report_job(stream(spark, feed), out, ckpt, c)
+    try:
+        assert q.isActive
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert q.exception() is None
+    got = jobs.merge_live_report(spark, out).orderBy("rank").collect()
+    want = streams.batch_live_report(spark, sf, c).orderBy("rank").collect()
+    assert [r["ip"] for r in got] == [r["ip"] for r in want]
+    assert got[0]["total_anomalies"] == want[0]["total_anomalies"]
