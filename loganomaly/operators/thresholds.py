@@ -3,11 +3,13 @@
 For every candidate threshold ``t`` (each distinct score of a batch) the
 counts of labelled anomalies and normals scored strictly above ``t`` are
 running sums over the scores in descending order. A single window over a
-whole batch would put the batch in one task, so the running sums are built
-in two levels: scores are grouped into fixed-width buckets, bucket totals
-give each bucket's offset (a window over a few rows per batch), and a
-window within each (batch, bucket) adds the rest. Every window partition
-holds the distinct scores of one narrow bucket, never the rows of a batch.
+whole batch would put the batch in one task, so the running sums are a
+distributed prefix sum: the distinct scores are range-partitioned by
+(batch, score descending) into slices of at most ``SLICE_ROWS`` rows, each
+slice is written once with its slice number (range boundaries are sampled,
+so they must not be recomputed), running sums are taken within each slice,
+and each slice's offset is the sum of the earlier slices of its batch, a
+window over one row per slice. No task ever holds more than one slice.
 """
 
 from __future__ import annotations
@@ -16,12 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loganomaly.operators.joins import attach_small
-from loganomaly.session import materialize
+from loganomaly.session import materialize, materialize_counted
 
-BUCKET_WIDTH = 0.01
+# Most distinct scores one slice (one task's window partition) may hold.
+SLICE_ROWS = 1_000_000
 
 
-def best_f1_threshold(scored: DataFrame, by: str = "batch_date", bucket_width: float = BUCKET_WIDTH) -> DataFrame:
+def best_f1_threshold(scored: DataFrame, by: str = "batch_date", slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per batch: the threshold with the highest F1 against label 1 (ties: smallest).
 
     Rows with a null label are left out; null scores count as not flagged.
@@ -30,7 +33,7 @@ def best_f1_threshold(scored: DataFrame, by: str = "batch_date", bucket_width: f
     labelled = scored.where(F.col("label").isNotNull())
     # One row per distinct score of a batch, written once: every later step
     # reads this table instead of scoring the rows again.
-    per_score = materialize(
+    per_score, n = materialize_counted(
         labelled.groupBy(by, "anomaly_score").agg(
             F.count_if(F.col("label") == 1).alias("pos"),
             F.count_if(F.col("label") != 1).alias("neg"),
@@ -38,27 +41,29 @@ def best_f1_threshold(scored: DataFrame, by: str = "batch_date", bucket_width: f
         "scores",
     )
     positives = per_score.groupBy(by).agg(F.sum("pos").alias("P"))
-    cands = per_score.where(F.col("anomaly_score").isNotNull()).withColumn(
-        "bucket", F.floor(F.col("anomaly_score") / F.lit(bucket_width))
+    cands = per_score.where(F.col("anomaly_score").isNotNull())
+    slices = max(1, -(-n // slice_rows))
+    sliced = materialize(
+        cands.repartitionByRange(slices, F.col(by).asc(), F.col("anomaly_score").desc())
+        .withColumn("slice", F.spark_partition_id()),
+        "score-slices",
     )
-    buckets = cands.groupBy(by, "bucket").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
-    above = Window.partitionBy(by).orderBy(F.col("bucket").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = buckets.select(
-        by, "bucket",
-        F.coalesce(F.sum("bpos").over(above), F.lit(0)).alias("opos"),
-        F.coalesce(F.sum("bneg").over(above), F.lit(0)).alias("oneg"),
+    totals = sliced.groupBy(by, "slice").agg(F.sum("pos").alias("spos"), F.sum("neg").alias("sneg"))
+    earlier = Window.partitionBy(by).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        by, "slice",
+        F.coalesce(F.sum("spos").over(earlier), F.lit(0)).alias("opos"),
+        F.coalesce(F.sum("sneg").over(earlier), F.lit(0)).alias("oneg"),
     ).join(positives, by)
-    inside = Window.partitionBy(by, "bucket").orderBy(F.col("anomaly_score").desc()).rowsBetween(
+    inside = Window.partitionBy(by, "slice").orderBy(F.col("anomaly_score").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    local = cands.select(
-        by, "bucket", "anomaly_score",
+    local = sliced.select(
+        by, "slice", "anomaly_score",
         F.coalesce(F.sum("pos").over(inside), F.lit(0)).alias("lpos"),
         F.coalesce(F.sum("neg").over(inside), F.lit(0)).alias("lneg"),
     )
-    counts = attach_small(local, offsets, [by, "bucket"]).select(
+    counts = attach_small(local, offsets, [by, "slice"]).select(
         by,
         F.col("anomaly_score").alias("threshold"),
         (F.col("opos") + F.col("lpos")).alias("tp"),

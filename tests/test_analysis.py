@@ -137,3 +137,15 @@ def test_label_classifier_beats_the_majority_guess(spark):
     assert accuracy > majority
     tp = int(((out["prediction"] == 1) & (out["label"] == 1)).sum())
     assert tp > 0 and not math.isnan(accuracy)
+
+
+def test_threshold_learning_is_the_same_with_many_small_slices(spark):
+    from loganomaly.operators.thresholds import best_f1_threshold
+
+    scored = scored_all(spark, tables_dir("sf0.001"))
+    one = sorted(tuple(r) for r in best_f1_threshold(scored).collect())
+    many = sorted(tuple(r) for r in best_f1_threshold(scored, slice_rows=7).collect())
+    assert len(one) == len(many) > 0
+    for a, b in zip(one, many):
+        assert a[0] == b[0] and a[5] == b[5]
+        assert a[1:5] == pytest.approx(b[1:5])
