@@ -43,11 +43,15 @@ def best_f1_threshold(scored: DataFrame, by: str = "batch_date", slice_rows: int
     positives = per_score.groupBy(by).agg(F.sum("pos").alias("P"))
     cands = per_score.where(F.col("anomaly_score").isNotNull())
     slices = max(1, -(-n // slice_rows))
-    sliced = materialize(
-        cands.repartitionByRange(slices, F.col(by).asc(), F.col("anomaly_score").desc())
-        .withColumn("slice", F.spark_partition_id()),
-        "score-slices",
-    )
+    if slices == 1:
+        # Every distinct score fits one slice: no range partitioning needed.
+        sliced = cands.withColumn("slice", F.lit(0))
+    else:
+        sliced = materialize(
+            cands.repartitionByRange(slices, F.col(by).asc(), F.col("anomaly_score").desc())
+            .withColumn("slice", F.spark_partition_id()),
+            "score-slices",
+        )
     totals = sliced.groupBy(by, "slice").agg(F.sum("pos").alias("spos"), F.sum("neg").alias("sneg"))
     earlier = Window.partitionBy(by).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
