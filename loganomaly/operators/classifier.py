@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loganomaly.session import materialize
+
 INPUTS = ["f_latency", "f_latency_missing", "hour", "is_error", "method_idx", "f_status"]
 
 
@@ -30,11 +32,20 @@ def model_inputs(features: DataFrame) -> DataFrame:
     )
 
 
-def train(features: DataFrame, seed: int = 11, max_iter: int = 30, max_depth: int = 5) -> PipelineModel:
-    """Fit on labelled rows (label 0 or 1)."""
-    rows = model_inputs(features).where(F.col("label").isin(0, 1)).withColumn(
-        "target", F.col("label").cast("double")
+def train(features: DataFrame, seed: int = 11, max_iter: int = 20, max_depth: int = 5) -> PipelineModel:
+    """Fit on labelled rows (label 0 or 1).
+
+    Boosting passes over the training rows once per tree, so the model
+    inputs are written once to the shared folder (no raw text is parsed
+    again), and spread over all cores when they arrive in fewer partitions.
+    """
+    rows = model_inputs(features).where(F.col("label").isin(0, 1)).select(
+        *INPUTS, F.col("label").cast("double").alias("target")
     )
+    rows = materialize(rows, "classifier-inputs")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=INPUTS, outputCol="x"),
