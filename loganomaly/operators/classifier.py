@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loganomaly.session import materialize
+from loganomaly.session import materialize_spread
 
 INPUTS = ["f_latency", "f_latency_missing", "hour", "is_error", "method_idx", "f_status"]
 
@@ -42,10 +42,7 @@ def train(features: DataFrame, seed: int = 11, max_iter: int = 20, max_depth: in
     rows = model_inputs(features).where(F.col("label").isin(0, 1)).select(
         *INPUTS, F.col("label").cast("double").alias("target")
     )
-    rows = materialize(rows, "classifier-inputs")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
+    rows = materialize_spread(rows, "classifier-inputs")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=INPUTS, outputCol="x"),

@@ -21,7 +21,7 @@ from loganomaly.operators.centroid import FEATURE_FOR_MEAN, fit_centroids
 from loganomaly.operators.joins import attach_small
 from loganomaly.params import DetectorParams, DEFAULT_PARAMS
 from loganomaly.schemas import CENTROID_COLUMNS
-from loganomaly.session import materialize
+from loganomaly.session import materialize, materialize_spread
 
 PREV = {c: f"prev_{c}" for c in CENTROID_COLUMNS}
 
@@ -41,7 +41,7 @@ def robust_centroids(
     # The projected features are written once to the shared folder: every
     # iteration reads five columns instead of parsing raw text again, and a
     # lost executor costs a re-read, not a recomputation.
-    feats = materialize(features.select(by, *FEATURE_FOR_MEAN.values()), "robust-features")
+    feats = materialize_spread(features.select(by, *FEATURE_FOR_MEAN.values()), "robust-features")
     start = fit_centroids(feats, [by]).select(by, *CENTROID_COLUMNS)
     state = start.select("*", *[F.lit(None).cast("double").alias(PREV[c]) for c in CENTROID_COLUMNS])
     finished: list[DataFrame] = []

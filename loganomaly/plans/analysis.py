@@ -12,7 +12,7 @@ from loganomaly.operators.iterative import robust_centroids
 from loganomaly.operators.joins import attach_small
 from loganomaly.operators.thresholds import best_f1_threshold
 from loganomaly.plans.common import date_literal, features_all, scored_all
-from loganomaly.session import materialize, prepare, work_dir
+from loganomaly.session import materialize, materialize_spread, prepare, work_dir
 from loganomaly.sources import tables
 
 # Relative standard error of the distinct-count sketch (HyperLogLog++).
@@ -140,7 +140,7 @@ def score_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _fit_request_clusters(spark: SparkSession, tables_dir: str, k: int = 4):
     feats = features_all(spark, tables_dir)
     # Points are written once; k-means and the refinement steps re-read them.
-    pts = materialize(clustering.points(feats), "kmeans-points")
+    pts = materialize_spread(clustering.points(feats), "kmeans-points")
     return feats, pts, clustering.fit_centers(pts, k=k)
 
 

@@ -80,3 +80,16 @@ def materialize_counted(df: DataFrame, name: str = "table") -> tuple[DataFrame,
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` once as a table in the shared folder and read it back."""
     return materialize_counted(df, name)[0]
+
+
+def materialize_spread(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once for iterative re-reading, spread over at least all cores.
+
+    Iterative algorithms read the same table many times; when its plan has
+    fewer partitions than the cluster has cores, it is repartitioned before
+    the single write, so every later pass runs on all cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return materialize(df, name)
