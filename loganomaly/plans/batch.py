@@ -220,12 +220,27 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str, root: str | Non
     return back.select(*ACCESS_LOGS_SCHEMA.fieldNames(), "reason")
 
 
-def score_with_centroid(spark: SparkSession, tables_dir: str, date=None) -> DataFrame:
-    """Score every valid record of every date against batch ``date``'s fixed centroid."""
+def stored_centroid(spark: SparkSession, centroids: str, date) -> DataFrame:
+    """Batch ``date``'s row of a centroid table written by ``fit_centroid``."""
+    table = spark.read.parquet(centroids)
+    return table.where(F.col("batch_date") == date_literal(date)).drop("batch_date")
+
+
+def score_with_centroid(
+    spark: SparkSession, tables_dir: str, date=None, centroids: str | None = None
+) -> DataFrame:
+    """Score every valid record of every date against batch ``date``'s fixed centroid.
+
+    With ``centroids`` (the folder ``fit_centroid`` wrote), the stored centroid
+    is used as is; otherwise it is fitted from the batch first.
+    """
     prepare(spark)
     date = resolve_date(tables.access_logs(spark, tables_dir), date)
     feats = features_all(spark, tables_dir)
-    fixed = feats.where(F.col("batch_date") == date_literal(date)).agg(*centroid_aggregates())
+    if centroids is not None:
+        fixed = stored_centroid(spark, centroids, date)
+    else:
+        fixed = feats.where(F.col("batch_date") == date_literal(date)).agg(*centroid_aggregates())
     return score_against(feats, fixed, by=[], keep=["batch_date"])
 
 

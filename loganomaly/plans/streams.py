@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loganomaly.operators import reports as rep
 from loganomaly.operators.centroid import fit_centroids
+from loganomaly.plans.batch import stored_centroid
 from loganomaly.plans.common import features_all, resolve_date
 from loganomaly.session import prepare, work_dir
 from loganomaly.sources import tables
@@ -35,13 +36,22 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def fixed_centroid(spark: SparkSession, tables_dir: str, date=None) -> jobs.Centroid:
+def fixed_centroid(
+    spark: SparkSession, tables_dir: str, date=None, centroids: str | None = None
+) -> jobs.Centroid:
     """The centroid of landing batch ``date`` (default: the earliest), fitted beforehand.
 
     Four numbers: the model a live scorer applies to every arriving record.
+    With ``centroids`` (the folder ``fit_centroid`` wrote) the stored row is
+    used; otherwise the batch is fitted now.
     """
     date = resolve_date(tables.access_logs(spark, tables_dir), date)
-    row = fit_centroids(features_all(spark, tables_dir, date=date), by=[]).first()
+    if centroids is not None:
+        row = stored_centroid(spark, centroids, date).first()
+        if row is None:
+            raise ValueError(f"no stored centroid for batch {date}")
+    else:
+        row = fit_centroids(features_all(spark, tables_dir, date=date), by=[]).first()
     return jobs.Centroid(
         float(row["mean_response_time"]), float(row["mean_hour"]),
         float(row["mean_is_error"]), float(row["mean_method_idx"]),

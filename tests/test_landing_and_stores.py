@@ -189,3 +189,27 @@ def test_class_folders_land_and_score_like_the_table(spark, scratch):
     assert store.file_count(spark, f"{scratch}/pipeline/raw/date={d}") >= 1
     with pytest.raises(AnalysisException):
         batch.run_landed_files(spark, f"{scratch}/no-such-folder/*.json", d, f"{scratch}/pipeline")
+
+
+def test_stored_centroids_score_like_freshly_fitted_ones(spark, scratch):
+    from loganomaly.plans import streams
+
+    sf = tables_dir("sf0.001")
+    batch.fit_centroid(spark, sf, root=scratch)
+    stored = batch.score_with_centroid(spark, sf, centroids=f"{scratch}/centroids")
+    fresh = batch.score_with_centroid(spark, sf)
+    cols = ["batch_date", "ip", "event_time", "anomaly_score", "prediction"]
+
+    def key(t):
+        return tuple((v is None, str(v)) for v in t)
+
+    a = sorted((tuple(r) for r in stored.select(*cols).collect()), key=key)
+    b = sorted((tuple(r) for r in fresh.select(*cols).collect()), key=key)
+    assert len(a) == len(b) > 0
+    for x, y in zip(a, b):
+        assert x[:3] == y[:3] and x[4] == y[4]
+        assert (x[3] is None and y[3] is None) or x[3] == pytest.approx(y[3], rel=1e-9)
+    from dataclasses import astuple
+
+    kept = astuple(streams.fixed_centroid(spark, sf, centroids=f"{scratch}/centroids"))
+    assert kept == pytest.approx(astuple(streams.fixed_centroid(spark, sf)), rel=1e-12)
