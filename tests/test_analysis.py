@@ -149,3 +149,29 @@ def test_threshold_learning_is_the_same_with_many_small_slices(spark):
     for a, b in zip(one, many):
         assert a[0] == b[0] and a[5] == b[5]
         assert a[1:5] == pytest.approx(b[1:5])
+
+
+def test_sweep_and_settings_laws(spark):
+    from pyspark.sql import functions as F
+
+    from loganomaly.plans import reports
+
+    sf = tables_dir("sf0.01")
+    flagged = {r[0]: r[1] for r in scored_all(spark, sf).groupBy("batch_date")
+               .agg(F.count_if(F.col("prediction") == 1)).collect()}
+    sweep = {}
+    for r in reports.threshold_sweep(spark, sf).collect():
+        sweep.setdefault(r["batch_date"], []).append((r["threshold"], r["flagged"]))
+    for d, pairs in sweep.items():
+        counts = [n for _, n in sorted(pairs)]
+        assert counts == sorted(counts, reverse=True)
+        assert dict(pairs)[2.0] == flagged.get(d, 0)
+    default = spark.read.parquet(f"{sf}/detector_settings.parquet").where(
+        (F.col("threshold") == 2.0) & (F.col("latency_scale") == 5000.0) & (F.col("hour_scale") == 24.0)
+        & (F.col("error_weight") == 5.0) & (F.col("method_scale") == 2.0) & (F.col("error_floor") == 400)
+    ).select("setting_id").collect()
+    assert default
+    ids = {r[0] for r in default}
+    for r in analysis.score_with_settings(spark, sf).collect():
+        if r["setting_id"] in ids:
+            assert r["flagged"] == flagged.get(r["batch_date"], 0)
