@@ -69,22 +69,27 @@ def _bitmap(hashes: DataFrame, bits: int, least: int) -> np.ndarray:
     return np.frombuffer(b"".join(by_slice.get(k, bytes(width // 8)) for k in range(SLICES)), np.uint8)
 
 
-def occurs(hashes: DataFrame, bits: int, least: int = 1) -> Callable[[Column], Column]:
-    """A column function: may this hash occur ``least`` times in the one long column of ``hashes``?
-
-    A false answer is certain; nulls in the tested column are not allowed.
-    """
+def occurs_in_numpy(hashes: DataFrame, bits: int, least: int = 1) -> Callable[[np.ndarray], np.ndarray]:
+    """The test of ``occurs`` for arrays of hashes inside a task."""
     shared = hashes.sparkSession.sparkContext.broadcast(_bitmap(hashes, bits, least))
 
-    @F.pandas_udf("boolean")
-    def test(h: pd.Series) -> pd.Series:
-        slots = _slots(h.to_numpy(), bits)
+    def test(h: np.ndarray) -> np.ndarray:
+        slots = _slots(h, bits)
         bit = (7 - (slots & np.uint64(7))).astype(np.uint8)
-        return pd.Series(((shared.value[slots >> np.uint64(3)] >> bit) & 1).all(axis=0))
+        return ((shared.value[slots >> np.uint64(3)] >> bit) & 1).all(axis=0)
 
     return test
 
 
+def occurs(hashes: DataFrame, bits: int, least: int = 1) -> Callable[[Column], Column]:
+    """A column function: may this hash occur ``least`` times in the one long column of ``hashes``?
+
+    A false answer is certain; nulls in the tested column are not allowed.
+    """
+    held = occurs_in_numpy(hashes, bits, least)
+    return F.pandas_udf(lambda h: pd.Series(held(h.to_numpy())), "boolean")
+
+
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is not in the one long column ``dropped_id`` of ``dropped``.
 

@@ -16,9 +16,11 @@ from loganomaly.llm.minhash import near_duplicates
 from loganomaly.llm.mixing import in_training_order, plan_mix
 from loganomaly.llm.pieces import read_tokenizer, tokenizer_path
 from loganomaly.llm.quality import fit_quality, quality_score
+from loganomaly.llm.repeats import cut_repeats
 from loganomaly.llm.sharding import assign_shards
 from loganomaly.llm.token_files import ids_crc32, read_token_files, write_token_files
 from loganomaly.llm.toxicity import fit_toxicity, toxicity_score
+from loganomaly.llm.vectors import near_vectors
 from loganomaly.session import work_dir
 
 
@@ -83,3 +85,14 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80% of their two-word shingles."""
     return near_duplicates(read_table(spark, folder, "documents"), words=2, threshold=80)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every text without strings of 100 bytes that occurred earlier."""
+    return cut_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.9 to one another."""
+    return near_vectors(read_table(spark, folder, "embeddings"), 0.9)
