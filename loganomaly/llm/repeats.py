@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from loganomaly.session import materialize
 
 LENGTH, GRAM = 100, 32
 #: Bytes of text that are searched for anchors at a time, and bytes of one shard.
-CHUNK_BYTES, SHARD_BYTES = 4 << 20, 8 << 20
+CHUNK_BYTES, SHARD_BYTES = 4 << 20, 4 << 20
 _BYTE = np.random.default_rng(8).integers(0, 1 << 63, 256, np.uint64)
 _ROOM = np.uint64((1 << 28) - 1)
 
@@ -150,7 +151,18 @@ def _find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def shard(rows: pa.Table) -> pa.RecordBatch:
         nonlocal seen_anchor, seen
         anchor, doc, text, start = (rows.column(i).to_numpy() for i in range(4))
-        data, ends = end_to_end(rows.column(4).combine_chunks())
+        part = rows.column(4).combine_chunks()
+        size = pc.binary_length(part).to_numpy(zero_copy_only=False)
+        # Rows equal to an earlier one repeat as a whole. The strings of one row differ from each
+        # other, so only anchors with several different rows need a closer look.
+        first = np.unique(part.dictionary_encode().indices.to_numpy(zero_copy_only=False), return_index=True)[1]
+        whole = np.delete(np.arange(len(part)), first)
+        first.sort()
+        _, turn, times = np.unique(anchor[first], return_inverse=True, return_counts=True)
+        first = first[(times[turn] > 1) | (anchor[first] == seen_anchor) | (anchor[first] == anchor[-1])]
+        copied = doc[whole], text[whole], start[whole], start[whole] + size[whole]
+        anchor, doc, text, start = anchor[first], doc[first], text[first], start[first]
+        data, ends = end_to_end(part.take(pa.array(first)))
         lengths = np.diff(ends, prepend=0)
         counts = lengths - LENGTH + 1
         inner = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -170,7 +182,9 @@ def _find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.union1d(seen if anchor[-1] == seen_anchor else seen[:0], prints(anchor[-1])[1])
         seen_anchor = anchor[-1]
         row, begin, end = _spans((start[owner] + inner)[again], owner[again])
-        return pa.RecordBatch.from_pydict({"doc_id": doc[row], "text_hash": text[row], "begin": begin, "end": end})
+        found = doc[row], text[row], begin, end
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(x)) for x in zip(copied, found)], ["doc_id", "text_hash", "begin", "end"])
 
     for batch in batches:
         held.append(batch)
