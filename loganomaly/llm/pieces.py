@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from loganomaly.llm.textbytes import SPACE, end_to_end
 
 #: Bytes of text that are cut and looked up at a time, and distinct pieces remembered.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 MOST_PIECES = 1_000_000
 
 _LETTER = np.zeros(256, bool)
