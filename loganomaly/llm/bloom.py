@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 SLICES = 256
 PROBES = 2
+#: Hashes whose slots a task sends at a time.
+SENT_HASHES = 1 << 20
 #: 32 MB, the most that a filter may take when it is broadcast.
 MOST_BITS = 1 << 28
 
@@ -43,13 +45,23 @@ def _bitmap(hashes: DataFrame, bits: int, least: int) -> np.ndarray:
     width = bits // SLICES
 
     def hit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots = np.sort(_slots(batch.column(0).to_numpy(zero_copy_only=False), bits).ravel())
+        held: list[np.ndarray] = []
+
+        def sent() -> pa.RecordBatch:
+            slots = np.sort(_slots(np.concatenate(held), bits).ravel())
             ends = np.searchsorted(slots, np.arange(0, bits + 1, width, dtype=np.uint64))
             part = [(slots[a:b] % np.uint64(width)).astype("<u4").tobytes() for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_pydict({
+            return pa.RecordBatch.from_pydict({
                 "slice": pa.array(range(SLICES), pa.int32()), "data": pa.array(part, pa.binary())})
 
+        for batch in batches:
+            held.append(batch.column(0).to_numpy(zero_copy_only=False))
+            if sum(map(len, held)) >= SENT_HASHES:
+                yield sent()
+                held = []
+        if held:
+            yield sent()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits: dict[int, np.ndarray] = {}
         for batch in batches:

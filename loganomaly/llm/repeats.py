@@ -29,8 +29,8 @@ from loganomaly.llm.textbytes import end_to_end
 from loganomaly.session import materialize
 
 LENGTH, GRAM = 100, 32
-#: Bytes of text that are searched for anchors at a time, and bytes of one shard.
-CHUNK_BYTES, SHARD_BYTES = 4 << 20, 4 << 20
+#: Bytes of text that are searched for anchors at a time, few enough to stay in a cache, and bytes of one shard.
+CHUNK_BYTES, SHARD_BYTES = 1 << 18, 4 << 20
 _BYTE = np.random.default_rng(8).integers(0, 1 << 63, 256, np.uint64)
 _ROOM = np.uint64((1 << 28) - 1)
 
@@ -41,9 +41,8 @@ def _doubled(data: np.ndarray, width: int) -> np.ndarray:
     step = 1
     while step < width:
         h = h[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * step) + h[step:]
-        h ^= h >> np.uint64(29)
         step *= 2
-    return h
+    return (h ^ (h >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
 
 
 def _anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
