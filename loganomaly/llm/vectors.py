@@ -23,12 +23,15 @@ from loganomaly.session import materialize
 
 #: Vectors that codebooks are fitted on, and the largest number of codes of a half.
 SAMPLE, MOST_CODES = 20_000, 256
+#: Vectors to a cell of the grid, on average. Smaller cells would have a query visit more of them.
+CELL_VECTORS = 100
 #: Cell members and queries that are compared at a time.
 BLOCK = 2000
 RECALL = 0.999
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -82,14 +85,14 @@ def _reach(sample: np.ndarray, codes: tuple[np.ndarray, np.ndarray], least: floa
     return float(np.quantile(past, RECALL)) + 1e-9
 
 
-def _compare(least: float):
+def _compare(least: float, kind: type):
     """A function on one block of a cell: links found for its queries, and links that connect its groups."""
     def links(block: pd.DataFrame) -> pd.DataFrame:
         member = block[~block["query"]].sort_values("vec_id", ignore_index=True)
         query = block[block["query"]].sort_values("vec_id", ignore_index=True)
         if not len(member) or not len(query):
             return pd.DataFrame({"vec_id": [], "other": [], "n": []}, dtype="int64")
-        x, y = (np.frombuffer(b"".join(t["vector"]), np.float64).reshape(len(t), -1) for t in (member, query))
+        x, y = (_unit(np.frombuffer(b"".join(t["vector"]), kind).reshape(len(t), -1)) for t in (member, query))
         ids, names, weight = member["vec_id"].to_numpy(), query["vec_id"].to_numpy(), member["weight"].to_numpy()
         near = (y @ x.T >= least) & (names[:, None] != ids)
         rows = [pd.DataFrame({"vec_id": names, "other": -1, "n": near @ weight})[near.any(1)]]
@@ -124,15 +127,17 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     size += size % 2
     half = size // 2
 
+    single = dict(classes.dtypes)["embedding"] == "array<float>"
+
     def dense(lists: list) -> np.ndarray:
-        out = np.zeros((len(lists), size))
+        out = np.zeros((len(lists), size), np.float32 if single else np.float64)
         for row, values in zip(out, lists):
             row[:len(values)] = values
-        return _unit(out)
+        return out
 
     drawn = classes.orderBy(F.xxhash64("class_id")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
-    sample = dense(drawn.tolist())
-    n_codes = int(min(MOST_CODES, max(1, np.sqrt(n / 8))))
+    sample = _unit(dense(drawn.tolist()))
+    n_codes = int(min(MOST_CODES, max(1, np.sqrt(n / CELL_VECTORS))))
     codes = codebook(sample[:, :half], n_codes), codebook(sample[:, half:], n_codes)
     within = _reach(sample, codes, least)
 
@@ -140,12 +145,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         for batch in batches:
             for begin in range(0, len(batch), 500):
                 part = batch.slice(begin, 500)
-                x = dense(part.column(0).to_pylist())
+                vectors = dense(part.column(0).to_pylist())
+                x = _unit(vectors)
                 left, right = _distances(x[:, :half], codes[0]), _distances(x[:, half:], codes[1])
                 own = left.argmin(1) * n_codes + right.argmin(1)
                 visits = [[i * n_codes + j for i, j in nearest_cells(a, b, within)] for a, b in zip(left, right)]
                 yield pa.RecordBatch.from_pydict({
-                    "vec_id": part.column(1), "weight": part.column(2), "vector": pa.array([v.tobytes() for v in x], pa.binary()),
+                    "vec_id": part.column(1), "weight": part.column(2), "vector": pa.array([v.tobytes() for v in vectors], pa.binary()),
                     "cell": pa.array(own, pa.int64()), "visits": pa.array(visits, pa.list_(pa.int64()))})
 
     placed = materialize(
@@ -167,7 +173,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
 
     both = dealt(placed, "rows", "columns", False).unionByName(dealt(queries, "columns", "rows", True))
     found = materialize(
-        both.groupBy("cell", "rows", "columns").applyInPandas(_compare(least), "vec_id long, other long, n long"), "vector-links")
+        both.groupBy("cell", "rows", "columns").applyInPandas(_compare(least, np.float32 if single else np.float64), "vec_id long, other long, n long"), "vector-links")
 
     counts = found.where("other < 0").groupBy(F.col("vec_id").alias("counted")).agg(F.sum("n").alias("n"))
     groups = components(found.where("other >= 0").select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
