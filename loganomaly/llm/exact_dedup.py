@@ -9,7 +9,7 @@ of the text decides, and lets all other rows pass straight through.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loganomaly.llm.bloom import MOST_BITS, filter_bits, occurs
@@ -30,21 +30,23 @@ def mark_copies(docs: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     result is the same.
     """
     docs = docs.drop("keep_id", "group_size", "kept", "text_sha256")
-    row, hashed, top = spare_names(docs, "row_number", "text_hash", "top_row")
+    (hashed,) = spare_names(docs, "text_hash")
     hashes = docs.select(F.xxhash64(text_of(docs)))
     may_repeat = occurs(hashes, filter_bits(docs.count(), most_bits), least=2)
     rows = docs.select(
-        "*", F.monotonically_increasing_id().alias(row), F.xxhash64(text_of(docs)).alias(hashed),
+        "*", F.xxhash64(text_of(docs)).alias(hashed),
         F.sha2(text_of(docs).cast("binary"), 256).alias("text_sha256"))
     single = rows.where(~may_repeat(hashed)).select(
         *docs.columns, F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
     possible = rows.where(may_repeat(hashed))
     groups = possible.groupBy(F.col("text_sha256").alias("group_sha256")).agg(
-        F.max(F.struct("doc_id", row)).alias(top), F.count(F.lit(1)).alias("group_size"))
+        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Rows that repeat the kept doc_id are told apart by a number among themselves.
+    number = F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("group_size"))
     several = possible.join(groups, F.col("text_sha256") == F.col("group_sha256")).select(
-        *docs.columns, F.col(top)["doc_id"].alias("keep_id"), "group_size",
-        (F.col(row) == F.col(top)[row]).alias("kept"), "text_sha256")
+        *docs.columns, "keep_id", "group_size",
+        (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (number == 1)).alias("kept"), "text_sha256")
     return single.unionByName(several)
 
 
