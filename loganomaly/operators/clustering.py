@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loganomaly.params import DetectorParams, DEFAULT_PARAMS
+from loganomaly.session import materialize_spread
 
 POINT_COLUMNS = ["p1", "p2", "p3", "p4"]
 
@@ -49,31 +50,40 @@ def nearest(centers: Sequence[Sequence[float]]) -> tuple[Column, Column]:
     return idx.cast("int"), F.sqrt(best_d)
 
 
-def _assign_stats(pts: DataFrame, centers: list[list[float]]) -> list[tuple[int, list[float], int]]:
+def _assign_stats(pts: DataFrame, centers: list[list[float]]) -> list[tuple[int, list[float]]]:
     cluster, _ = nearest(centers)
-    stats = pts.select(cluster.alias("cluster"), *POINT_COLUMNS).groupBy("cluster").agg(
-        *[F.avg(p).alias(p) for p in POINT_COLUMNS], F.count(F.lit(1)).alias("size")
-    )
-    return [(r["cluster"], [r[p] for p in POINT_COLUMNS], r["size"]) for r in stats.collect()]
+    stats = pts.select(cluster.alias("cluster"), "weight", *POINT_COLUMNS).groupBy("cluster").agg(
+        *[(F.sum(F.col(p) * F.col("weight")) / F.sum("weight")).alias(p) for p in POINT_COLUMNS])
+    return [(r["cluster"], [r[p] for p in POINT_COLUMNS]) for r in stats.collect()]
+
 
+def fit_centers(pts: DataFrame, k: int = 4, seed: int = 7, most_steps: int = 10_000) -> list[list[float]]:
+    """``k`` centers of a k-means fit refined to a Lloyd fixed point.
 
-def fit_centers(pts: DataFrame, k: int = 4, seed: int = 7, max_refine: int = 50) -> list[list[float]]:
-    """Centers of a k-means fit refined to a Lloyd fixed point."""
-    vec = VectorAssembler(inputCols=POINT_COLUMNS, outputCol="features").transform(pts)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(vec)
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_refine):
-        stats = _assign_stats(pts, centers)
+    Equal points are fitted once, weighted by their number. With fewer than
+    ``k`` distinct points the last center is repeated; a repeated center has
+    no members. Raises when ``most_steps`` steps do not reach a fixed point.
+    """
+    weighted = materialize_spread(pts.groupBy(*POINT_COLUMNS).agg(F.count(F.lit(1)).alias("weight")), "kmeans-weighted")
+    few = weighted.limit(k + 1).select(*POINT_COLUMNS).collect()
+    if len(few) <= k:
+        centers = [list(map(float, r)) for r in sorted(few)] or [[0.0] * len(POINT_COLUMNS)]
+    else:
+        vec = VectorAssembler(inputCols=POINT_COLUMNS, outputCol="features").transform(weighted)
+        model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, weightCol="weight").fit(vec)
+        centers = [list(map(float, c)) for c in model.clusterCenters()]
+    centers += [centers[-1]] * (k - len(centers))
+    for _ in range(most_steps):
         new = [list(c) for c in centers]
-        for i, mean, _size in stats:
+        for i, mean in _assign_stats(weighted, centers):
             new[i] = mean
         moved = max(
             abs(a - b) / max(1.0, abs(b)) for c0, c1 in zip(centers, new) for a, b in zip(c0, c1)
         )
         centers = new
         if moved <= 1e-12:
-            break
-    return centers
+            return centers
+    raise RuntimeError(f"k-means reached no fixed point in {most_steps} steps")
 
 
 def cluster_table(pts: DataFrame, centers: list[list[float]]) -> DataFrame:

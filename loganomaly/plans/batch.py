@@ -128,9 +128,10 @@ def run_all_batches(spark: SparkSession, tables_dir: str, root: str | None = Non
     """
     prepare(spark)
     root = _root(spark, root, "run_all_batches")
-    store.write_batches(features_all(spark, tables_dir), f"{root}/features")
+    dates = tables.access_logs(spark, tables_dir).select("batch_date")
+    store.write_batches(features_all(spark, tables_dir), f"{root}/features", dates=dates)
     feats = store.read_store(spark, f"{root}/features", FEATURES_SCHEMA)
-    store.write_batches(detect(feats, by=["batch_date"]), f"{root}/results")
+    store.write_batches(detect(feats, by=["batch_date"]), f"{root}/results", dates=dates)
     return store.read_store(spark, f"{root}/results", SCORED_SCHEMA)
 
 
@@ -212,8 +213,8 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str, root: str | Non
     """Raw records that cleaning drops, with the reason, written under date=batch_date."""
     prepare(spark)
     root = _root(spark, root, "quarantine")
-    bad = quarantine(tables.access_logs(spark, tables_dir))
-    store.write_batches(bad, f"{root}/quarantine")
+    records = tables.access_logs(spark, tables_dir)
+    store.write_batches(quarantine(records), f"{root}/quarantine", dates=records.select("batch_date"))
     body = [f for f in ACCESS_LOGS_SCHEMA.fields if f.name != "batch_date"]
     schema = T.StructType(body + [T.StructField("reason", T.StringType())])
     back = store.read_store(spark, f"{root}/quarantine", schema)

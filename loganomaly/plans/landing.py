@@ -116,7 +116,7 @@ def export_reports_json(spark: SparkSession, tables_dir: str, date=None, root: s
         F.to_json(F.transform("items", lambda x: x["r"]), {"ignoreNullFields": "false"}).alias("json"),
     )
     docs = stats.unionByName(anomalies)
-    root = root or work_dir(spark, "reports_json")
+    root = f"{root or work_dir(spark, 'export')}/reports"
     docs.write.mode("overwrite").partitionBy("report").text(root)
     return spark.read.text(root).select("report", F.col("value").alias("json"))
 

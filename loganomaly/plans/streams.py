@@ -1,7 +1,6 @@
 """Streaming jobs over the log-line feed of a table folder.
 
-Each job streams ``log_lines`` from the folder (a file source restricted to
-that table), processes everything available, and returns its final result
+Each job streams ``log_lines`` from the folder, processes everything available, and returns its final result
 read back from its output. The same job functions run continuously when
 given a processing-time trigger. Outputs and checkpoints go to a fresh
 folder in the shared work area unless ``root`` is given; running again
@@ -23,11 +22,13 @@ from loganomaly.sources import tables
 from loganomaly.streaming import jobs
 from loganomaly.streaming.sources import log_line_stream, valid_features
 
-LOG_LINES_FILE = f"{tables.LOG_LINES}.parquet"
+# A pattern that only the table's own name matches: a stream reads folders, and this
+# one finds the table as a single file and as a folder of part files.
+LOG_LINES_PATH = f"{tables.LOG_LINES}.parque[t]"
 
 
 def _lines(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return log_line_stream(spark, tables_dir, glob=LOG_LINES_FILE, max_files_per_trigger=max_files_per_trigger)
+    return log_line_stream(spark, f"{tables_dir}/{LOG_LINES_PATH}", max_files_per_trigger=max_files_per_trigger)
 
 
 def _run(query) -> None:

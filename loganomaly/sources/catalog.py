@@ -13,6 +13,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 RESULTS_TABLE = "detected_anomalies"
+#: Records scored as they arrive have a table of their own beside the published batches.
+LIVE_TABLE = "live_scored_records"
+
+
+def nothing_written(error: AnalysisException) -> bool:
+    """True when a read failed because its folder is missing or holds no data file yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

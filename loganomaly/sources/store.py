@@ -31,8 +31,12 @@ def replace_batch(df: DataFrame, root: str, date) -> str:
     return path
 
 
-def write_batches(df: DataFrame, root: str, date_col: str = "batch_date") -> None:
-    """Write every batch of ``df`` under ``root/date=…``, replacing only those dates."""
+def write_batches(df: DataFrame, root: str, date_col: str = "batch_date", dates: DataFrame | None = None) -> None:
+    """Write every batch of ``df`` under ``root/date=…``, replacing only those dates.
+
+    ``dates`` holds the dates that the run covers in its first column. One of
+    them without rows in ``df`` is emptied, so a rerun leaves no old rows.
+    """
     out = df.withColumnRenamed(date_col, DATE_PARTITION) if date_col != DATE_PARTITION else df
     (
         out.write.mode("overwrite")
@@ -40,6 +44,11 @@ def write_batches(df: DataFrame, root: str, date_col: str = "batch_date") -> Non
         .partitionBy(DATE_PARTITION)
         .parquet(root)
     )
+    if dates is not None:
+        covered = dates.select(F.col(dates.columns[0]).alias("covered")).where("covered is not null").distinct()
+        written = out.select(DATE_PARTITION).distinct()
+        for row in covered.join(written, F.col("covered") == F.col(DATE_PARTITION), "left_anti").collect():
+            replace_batch(out.limit(0), root, row["covered"])
 
 
 def read_store(spark: SparkSession, root: str, schema: T.StructType, date_as: str = "batch_date") -> DataFrame:

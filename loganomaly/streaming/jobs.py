@@ -18,6 +18,7 @@ micro-batch.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -89,10 +90,13 @@ def _snapshots(out: str) -> str:
 def _latest_snapshot(spark: SparkSession, out: str) -> tuple[DataFrame | None, int]:
     try:
         snaps = spark.read.parquet(_snapshots(out))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not catalog.nothing_written(error):
+            raise
         return None, -1
-    upto = snaps.agg(F.max("upto")).first()[0]
-    return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
+    # From the folder names: a snapshot of a quiet stream has no rows.
+    upto = max(int(re.search(r"/upto=(\d+)/", path)[1]) for path in snaps.inputFiles())
+    return snaps.where(F.col("upto") == upto).drop("upto"), upto
 
 
 def read_partials(spark: SparkSession, out: str, schema: str) -> DataFrame:
@@ -101,7 +105,9 @@ def read_partials(spark: SparkSession, out: str, schema: str) -> DataFrame:
     snap, upto = _latest_snapshot(spark, out)
     try:
         parts = spark.read.parquet(out).where(F.col("mb") > upto).drop("mb")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not catalog.nothing_written(error):
+            raise
         parts = spark.createDataFrame([], schema)
     return parts if snap is None else snap.unionByName(parts)
 
@@ -322,7 +328,7 @@ def scored_sink_job(
     checkpoint: str,
     c: Centroid,
     params: DetectorParams = DEFAULT_PARAMS,
-    table: str | None = catalog.RESULTS_TABLE,
+    table: str | None = catalog.LIVE_TABLE,
     trigger: str | None = None,
 ) -> StreamingQuery:
     """Append scored records under ``batch_date=D/mb=N``; refresh the table after each write."""
@@ -339,8 +345,13 @@ def scored_sink_job(
             if registered:
                 catalog.refresh_table(spark, table)
             else:
-                catalog.register_table(spark, out, table)
-                registered.append(True)
+                try:
+                    catalog.register_table(spark, out, table)
+                    registered.append(True)
+                except AnalysisException as error:
+                    # No valid record has arrived yet; a later micro-batch registers the table.
+                    if not catalog.nothing_written(error):
+                        raise
 
     return _start(lines, handle, checkpoint, trigger, "stream_scored_sink")
 
