@@ -23,8 +23,8 @@ from tokenizers import Tokenizer
 from loganomaly.llm.textbytes import SPACE, end_to_end
 
 #: Bytes of text that are cut and looked up at a time, and distinct pieces remembered.
-CHUNK_BYTES = 8 << 20
-MOST_PIECES = 1_000_000
+CHUNK_BYTES = 4 << 20
+MOST_PIECES = 500_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True

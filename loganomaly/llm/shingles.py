@@ -8,7 +8,7 @@ import xxhash
 
 from loganomaly.llm.textbytes import SPACE, end_to_end
 
-CHUNK_TEXTS = 2000
+CHUNK_TEXTS = 200
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
