@@ -1,9 +1,12 @@
-"""Toxic passages found by how far short windows compress under a toxic dictionary.
+"""Toxic passages found by how far short windows compress under toxic dictionaries.
 
 Abuse is often a few words in a long, ordinary text, so whole-text sizes hide
 it. Each text is cut into short overlapping windows, and each window is
-compressed twice: with a dictionary of ordinary text, and with one that holds
-the same ordinary text and, before it, the words that mark toxic documents.
+compressed three times: with a dictionary of ordinary text, and with two that
+hold the same ordinary text and, before it, what marks toxic documents. The
+first holds whole words that are telling by themselves. The second is built
+from the toxic documents without such words and holds beginnings of words,
+which are telling where they pile up, as in languages that inflect or compound.
 Ordinary windows come out equally long; a window with abuse gets shorter.
 """
 
@@ -22,53 +25,74 @@ from loganomaly.llm.compression import (
 )
 
 WINDOW, STEP = 64, 48
+#: Letters of the shortest and the longest beginning of a word that is looked at.
+BEGINNING = 4, 8
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The toxic and the ordinary dictionary, and the curve over their differences."""
+    """The ordinary and the toxic dictionaries, and the curve over their differences."""
 
-    toxic: bytes
     ordinary: bytes
+    toxic: tuple[bytes, bytes]
     curve: Logistic | Constant
 
 
-def _features(text: str | None, toxic: bytes, ordinary: bytes) -> tuple[float, float]:
-    """The largest saving in bytes of any window, and the sum of the three largest."""
-    a, b = compressor(ordinary, True), compressor(toxic, True)
-    saved = sorted(len(a.compress(w)) - len(b.compress(w)) for w in windows((text or "").lower(), WINDOW, STEP))
-    return float(saved[-1]), float(sum(saved[-3:]))
+def _features(text: str | None, ordinary: bytes, toxic: tuple[bytes, bytes]) -> list[float]:
+    """Bytes saved by each toxic dictionary: the best window, the best three together, and the mean."""
+    parts = windows((text or "").lower(), WINDOW, STEP)
+    plain = [len(compressor(ordinary, True).compress(w)) for w in parts]
+    found: list[float] = []
+    for dictionary in toxic:
+        marked = compressor(dictionary, True)
+        saved = sorted(size - len(marked.compress(w)) for size, w in zip(plain, parts))
+        found += [float(saved[-1]), float(sum(saved[-3:])), sum(saved) / len(saved)]
+    return found
 
 
-def _dictionaries(sample: DataFrame, marked_share: float, most_words: int) -> tuple[bytes, bytes]:
-    """Build both dictionaries from document frequencies of words in the two classes.
+def _telling(docs: DataFrame, terms: Column, least_share: float, most_terms: int) -> list[str]:
+    """Terms that mark toxic documents, the strongest first; none begins with another.
 
-    A word marks toxic text by the z-score of its document frequency there
-    against ordinary text; words whose score is at least ``marked_share`` of
-    the highest one enter the toxic dictionary, the strongest last.
+    A term is weighed by the z-score of its document frequency in toxic
+    against ordinary text, and enters at ``least_share`` of the highest score.
     """
-    known = sample.where("part = 0")
-    totals = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    n1, n0 = totals.get(1, 0), totals.get(0, 0)
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")
+    n1, n0 = docs.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    if not n1 or not n0:
+        return []
     counts = (
-        known.select("label", words).where("word <> ''").groupBy("word")
-        .agg(F.sum("label").alias("df1"), F.sum(1 - F.col("label")).alias("df0"))
+        docs.select("label", F.explode(F.array_distinct(terms)).alias("term")).where("term <> ''").groupBy("term")
+        .agg(F.sum("label").alias("df1"), F.sum(1 - F.col("label")).alias("df0")).where("df1 >= 2")
     )
-    common = counts.where("df0 > 0").orderBy(F.desc("df0"), "word").limit(most_words).collect()
-    ordinary = "".join(f" {r['word']} " for r in reversed(common)).encode()
-    if not n1 or not n0:
-        return ordinary or b" " * 8, ordinary or b" " * 8
     pooled = (F.col("df1") + F.col("df0")) / F.lit(n1 + n0)
     z = (F.col("df1") / n1 - F.col("df0") / n0) / F.sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n0) + 1e-12)
-    marked = counts.where("df1 >= 2").select("word", z.alias("z")).orderBy(F.desc("z"), "word").limit(most_words).collect()
-    strong = [r["word"] for r in marked if r["z"] > 0 and r["z"] >= marked_share * marked[0]["z"]]
-    return "".join(f" {w} " for w in reversed(strong)).encode() + ordinary, ordinary or b" " * 8
+    ranked = counts.select("term", z.alias("z")).where("z > 0").orderBy(F.desc("z"), F.desc(F.length("term")), "term").limit(most_terms).collect()
+    chosen: list[str] = []
+    for term, score in ranked:
+        if score >= least_share * ranked[0]["z"] and not any(term.startswith(c) or c.startswith(term) for c in chosen):
+            chosen.append(term)
+    return chosen
+
+
+def _dictionaries(sample: DataFrame, marked_share: float, begun_share: float, most_words: int) -> tuple[bytes, tuple[bytes, bytes]]:
+    """The ordinary dictionary, and the two toxic ones with their strongest terms last."""
+    known = sample.where("part = 0").withColumn("words", F.split(F.lower("text"), r"[^\p{L}]+"))
+    common = (
+        known.where("label = 0").select(F.explode(F.array_distinct("words")).alias("word")).where("word <> ''")
+        .groupBy("word").count().orderBy(F.desc("count"), "word").limit(most_words).collect()
+    )
+    ordinary = "".join(f" {r['word']} " for r in reversed(common)).encode() or b" " * 8
+    words = _telling(known, F.col("words"), marked_share, most_words)
+    unmarked = known.where(~F.arrays_overlap("words", F.array(*map(F.lit, words)))) if words else known
+    beginnings = F.flatten(F.transform("words", lambda w: F.transform(
+        F.sequence(F.lit(BEGINNING[0]), F.lit(BEGINNING[1])), lambda n: F.when(F.length(w) >= n, F.substr(w, F.lit(1), n)).otherwise(""))))
+    begun = _telling(unmarked, beginnings, begun_share, most_words)
+    return ordinary, ("".join(f" {w} " for w in reversed(words)).encode() + ordinary,
+                      "".join(f" {w}" for w in reversed(begun)).encode() + ordinary)
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, learn: Column,
-    most_docs: int = 16_000, marked_share: float = 0.4, most_words: int = 500,
+    most_docs: int = 16_000, marked_share: float = 0.4, begun_share: float = 0.6, most_words: int = 500,
 ) -> ToxicityModel:
     """Fit on at most ``most_docs`` of the labelled documents that ``learn`` selects.
 
@@ -76,11 +100,11 @@ def fit_toxicity(
     curve. Labels of a single class give a constant score; none give 0.5.
     """
     sample = labelled_sample(docs, labels, "toxic", learn, most_docs)
-    toxic, ordinary = _dictionaries(sample, marked_share, most_words)
+    ordinary, toxic = _dictionaries(sample, marked_share, begun_share, most_words)
     measure = F.pandas_udf(
-        lambda texts: pd.Series([list(_features(t, toxic, ordinary)) for t in texts]), "array<double>")
+        lambda texts: pd.Series([_features(t, ordinary, toxic) for t in texts]), "array<double>")
     rows = sample.where("part = 1").select("label", measure("text").alias("features")).collect()
-    return ToxicityModel(toxic, ordinary, calibrate(rows, 2))
+    return ToxicityModel(ordinary, toxic, calibrate(rows, 6))
 
 
 def toxicity_score(model: ToxicityModel) -> Callable[[Column], Column]:
@@ -92,7 +116,7 @@ def toxicity_score(model: ToxicityModel) -> Callable[[Column], Column]:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            saved = np.array([_features(t, model.toxic, model.ordinary) for t in texts]).reshape(-1, 2)
+            saved = np.array([_features(t, model.ordinary, model.toxic) for t in texts]).reshape(-1, 6)
             yield pd.Series(model.curve.probability(saved))
 
     return score
