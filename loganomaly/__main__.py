@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of tables.
 
-    python -m loganomaly JOB TABLES_DIR [--date D] [--root R] [--out PATH] [--show N]
+    python -m loganomaly JOB TABLES_DIR [--date D] [--root R] [--results R] [--out PATH] [--show N]
 
 or, on a cluster, ``spark-submit loganomaly/__main__.py JOB TABLES_DIR ...``.
 The job's result is written as Parquet to ``--out`` (replacing it), or its
@@ -29,9 +29,10 @@ def jobs() -> dict:
                 continue
             sig = inspect.signature(fn)
             params = list(sig.parameters.values())
-            runnable = [p.name for p in params[:2]] == ["spark", "tables_dir"] and all(
-                p.default is not inspect.Parameter.empty for p in params[2:]
-            )
+            required = {p.name for p in params[2:] if p.default is inspect.Parameter.empty}
+            reads = [p.name for p in params[:2]]
+            runnable = reads == ["spark", "tables_dir"] and not required or (
+                reads == ["spark", "source"] and required <= {"date", "root"})
             if runnable and sig.return_annotation in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
@@ -41,9 +42,10 @@ def main(argv: list[str] | None = None) -> int:
     registry = jobs()
     parser = argparse.ArgumentParser(prog="loganomaly", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(registry))
-    parser.add_argument("tables_dir")
+    parser.add_argument("tables_dir", help="folder of the tables, or the files that run_landed_files lands")
     parser.add_argument("--date", help="batch date for jobs that take one (yyyy-MM-dd)")
     parser.add_argument("--root", help="output root for jobs that write stores")
+    parser.add_argument("--results", help="published results store that dashboard reports read")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
@@ -55,6 +57,11 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["date"] = args.date
     if args.root and "root" in params:
         kwargs["root"] = args.root
+    if args.results and "results" in params:
+        kwargs["results"] = args.results
+    missing = [n for n, p in list(params.items())[2:] if p.default is inspect.Parameter.empty and n not in kwargs]
+    if missing:
+        parser.error(f"{args.job} needs " + " and ".join(f"--{n}" for n in missing))
     spark = SparkSession.builder.appName(f"loganomaly-{args.job}").getOrCreate()
     result = fn(spark, args.tables_dir, **kwargs)
     if args.out:

@@ -3,7 +3,7 @@
 ``robust_centroids`` refits each batch's centroid on the rows it does not
 flag, until the unflagged set stops changing. Membership of a row in
 ``S(k+1)`` is a function of the centroid ``Ck`` alone, so an iteration needs
-no per-row state: it joins the rows to the current and previous centroids
+no per-row state: it joins the distinct feature values, with their counts, to the current and previous centroids
 (one small row per batch still iterating), counts rows whose flag changed,
 and aggregates the next centroid over unflagged rows, all in one pass with
 map-side partial aggregation. Converged batches leave the loop.
@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loganomaly.functions.scoring import weighted_distance
-from loganomaly.operators.centroid import FEATURE_FOR_MEAN, fit_centroids
+from loganomaly.operators.centroid import FEATURE_FOR_MEAN
 from loganomaly.operators.joins import attach_small
 from loganomaly.params import DetectorParams, DEFAULT_PARAMS
 from loganomaly.schemas import CENTROID_COLUMNS
-from loganomaly.session import materialize, materialize_spread
+from loganomaly.session import materialize
 
 PREV = {c: f"prev_{c}" for c in CENTROID_COLUMNS}
 
@@ -31,6 +31,13 @@ def _flag(params: DetectorParams, means: list[str]) -> Column:
     return F.coalesce(score > F.lit(params.threshold), F.lit(False))
 
 
+def _mean(member: Column, feature: str) -> Column:
+    """The mean of a feature over the rows that ``weight`` counts; 0.0 when there are none."""
+    known = member & F.col(feature).isNotNull()
+    total = F.sum(F.when(known, F.col(feature) * F.col("weight")))
+    return F.coalesce(total / F.sum(F.when(known, F.col("weight"))), F.lit(0.0))
+
+
 def robust_centroids(
     features: DataFrame,
     by: str = "batch_date",
@@ -38,25 +45,21 @@ def robust_centroids(
     max_iterations: int = 20,
 ) -> DataFrame:
     """Per batch: ``iterations``, the four means of the final centroid, ``flagged``."""
-    # The projected features are written once to the shared folder: every
-    # iteration reads five columns instead of parsing raw text again, and a
-    # lost executor costs a re-read, not a recomputation.
-    feats = materialize_spread(features.select(by, *FEATURE_FOR_MEAN.values()), "robust-features")
-    start = fit_centroids(feats, [by]).select(by, *CENTROID_COLUMNS)
+    # A flag depends on the four features alone, so rows equal in them are
+    # counted once and every iteration reads only the distinct ones.
+    names = list(FEATURE_FOR_MEAN.values())
+    feats = materialize(features.groupBy(by, *names).agg(F.count(F.lit(1)).alias("weight")), "robust-features")
+    start = feats.groupBy(by).agg(*[_mean(F.lit(True), src).alias(name) for name, src in FEATURE_FOR_MEAN.items()])
     state = start.select("*", *[F.lit(None).cast("double").alias(PREV[c]) for c in CENTROID_COLUMNS])
     finished: list[DataFrame] = []
     for k in range(max_iterations + 1):
         joined = attach_small(feats, state, [by])
         now = _flag(params, CENTROID_COLUMNS)
         before = F.lit(False) if k == 0 else _flag(params, [PREV[c] for c in CENTROID_COLUMNS])
-        keep = ~now
         step = joined.groupBy(by).agg(
             F.count_if(now != before).alias("changed"),
-            F.count_if(now).cast("bigint").alias("flagged"),
-            *[
-                F.coalesce(F.avg(F.when(keep, F.col(src))), F.lit(0.0)).alias(f"next_{name}")
-                for name, src in FEATURE_FOR_MEAN.items()
-            ],
+            F.sum(F.when(now, F.col("weight")).otherwise(0)).cast("bigint").alias("flagged"),
+            *[_mean(~now, src).alias(f"next_{name}") for name, src in FEATURE_FOR_MEAN.items()],
         )
         # The only table written per iteration: one row per batch still iterating.
         step = materialize(step.join(state.select(by, *CENTROID_COLUMNS), by), "robust-step")

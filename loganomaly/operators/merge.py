@@ -18,13 +18,16 @@ from pyspark.sql import types as T
 
 from loganomaly.session import materialize
 from loganomaly.sources import store
+from loganomaly.sources.catalog import nothing_written
 
 
 def _read_target(spark: SparkSession, root: str, schema: T.StructType, date_col: str) -> DataFrame | None:
     body = T.StructType([f for f in schema.fields if f.name != date_col])
     try:
         return store.read_store(spark, root, body, date_as=date_col).select(*schema.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return None
 
 
@@ -40,17 +43,19 @@ def merge_by_key(
     keys = list(keys)
     rows = incoming.select(*schema.fieldNames()).dropDuplicates(keys)
     existing = _read_target(spark, root, schema, date_col)
+    dates = None
     if existing is None:
         merged = rows
     else:
         incoming_keys = rows.select(*keys)
-        dates = rows.select(date_col).union(
+        # Written before the table changes: a date may lose its last row to another one.
+        dates = materialize(rows.select(date_col).union(
             existing.join(incoming_keys, keys, "left_semi").select(date_col)
-        ).distinct()
+        ).distinct(), "merge-dates")
         kept = (
             existing.join(dates, date_col, "left_semi")
             .join(incoming_keys, keys, "left_anti")
             .select(*schema.fieldNames())
         )
         merged = materialize(rows.unionByName(kept))
-    store.write_batches(merged, root, date_col)
+    store.write_batches(merged, root, date_col, dates)

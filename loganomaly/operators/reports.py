@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loganomaly.functions.formatting import report_time
@@ -74,12 +74,9 @@ def top_anomalies_by(scored: DataFrame, by: Sequence[str], k: int = 10) -> DataF
 def top_anomalies_with_total(scored: DataFrame, k: int = 10) -> DataFrame:
     """The top-k report plus ``total_anomalies``, the flagged count of all rows.
 
-    One pass: the count is observed while the top-k job reads every row, and
-    the k report rows are written to a small table, so neither the count nor
-    the report needs a second scan.
+    The flagged rows, a small part of all, are written once; the report and
+    the exact count both read that table, so the input is scanned only once.
     """
-    obs = Observation()
-    observed = scored.observe(obs, F.count_if(F.col("prediction") == 1).alias("total"))
-    top = materialize(top_anomalies(observed, k), "top-report")
-    total = int(obs.get.get("total", 0) or 0)
-    return top.select("*", F.lit(total).cast("bigint").alias("total_anomalies"))
+    found = materialize(flagged(scored), "flagged")
+    total = found.agg(F.count(F.lit(1))).scalar()
+    return top_anomalies(found, k).select("*", total.alias("total_anomalies"))

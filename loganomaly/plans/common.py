@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from loganomaly.operators.detector import detect
 from loganomaly.operators.features import preprocess
 from loganomaly.params import DetectorParams, DEFAULT_PARAMS
-from loganomaly.schemas import FEATURE_COLUMNS
+from loganomaly.schemas import FEATURE_COLUMNS, SCORED_SCHEMA
 from loganomaly.session import prepare
-from loganomaly.sources import tables
+from loganomaly.sources import store, tables
 
 
 def features_all(spark: SparkSession, tables_dir: str, keep: Sequence[str] = (), date=None) -> DataFrame:
@@ -44,6 +44,13 @@ def scored_all(
     return detect(feats, by=["batch_date"], params=params, keep=keep)
 
 
+def published_flagged(spark: SparkSession, results: str, date=None) -> DataFrame:
+    """The flagged rows of a published results store; raises when it does not exist."""
+    prepare(spark)
+    flagged = store.read_store(spark, results, SCORED_SCHEMA).where(F.col("prediction") == 1)
+    return flagged if date is None else flagged.where(F.col("batch_date") == date_literal(date))
+
+
 def resolve_date(df: DataFrame, date, column: str = "batch_date"):
     """``date`` as given, else the earliest value of ``column`` in ``df``."""
     if date is not None:

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from loganomaly.operators import reports as rep
 from loganomaly.operators.merge import merge_by_key
 from loganomaly.operators.duplicates import duplicate_counts
-from loganomaly.plans.common import date_literal, resolve_date, scored_all
+from loganomaly.plans.common import date_literal, published_flagged, resolve_date, scored_all
 from loganomaly.schemas import ACCESS_LOGS_SCHEMA, RAW_FIELDS
 from loganomaly.session import prepare, work_dir
 from loganomaly.sources import store, tables
@@ -94,16 +94,18 @@ def duplicate_records_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_counts(tables.access_logs(spark, tables_dir))
 
 
-def export_reports_json(spark: SparkSession, tables_dir: str, date=None, root: str | None = None) -> DataFrame:
+def export_reports_json(
+    spark: SparkSession, tables_dir: str, date=None, root: str | None = None, results: str | None = None
+) -> DataFrame:
     """The stats report and the top-ten report as JSON documents, also written as files.
 
     Two rows, ``report`` = ``stats`` (an object) and ``anomalies`` (an array
     in rank order). Both documents are built by Spark; only the finished
-    documents (one small row each) are written.
+    documents (one small row each) are written. With ``results``, the folder
+    of a published results store, the reports come from its flagged rows.
     """
     prepare(spark)
-    scored = scored_all(spark, tables_dir, date=date)
-    # One scoring pass: the total is observed while the top ten are taken.
+    scored = scored_all(spark, tables_dir, date=date) if results is None else published_flagged(spark, results, date)
     top = rep.top_anomalies_with_total(scored, 10)
     stats_doc = json.dumps({"total_anomalies": _total_of(top), "status": "success"})
     stats = spark.createDataFrame([("stats", stats_doc)], "report string, json string")

@@ -16,7 +16,7 @@ from loganomaly.operators.detector import detect, score_against
 from loganomaly.operators.features import annotate
 from loganomaly.operators.validation import validation_counts
 from loganomaly.params import DEFAULT_PARAMS, DetectorParams
-from loganomaly.plans.common import features_all, scored_all
+from loganomaly.plans.common import features_all, published_flagged, scored_all
 from loganomaly.schemas import CENTROID_COLUMNS, FEATURE_COLUMNS
 from loganomaly.session import materialize, prepare
 from loganomaly.sources import tables
@@ -35,18 +35,26 @@ def single_batch_top_anomalies(spark: SparkSession, tables_dir: str, k: int = 10
     return rep.top_anomalies_with_total(scored, k)
 
 
-def _scored_for(spark: SparkSession, tables_dir: str, date=None, keep=()) -> DataFrame:
-    return scored_all(spark, tables_dir, keep=keep, date=date)
+def _scored_for(spark: SparkSession, tables_dir: str, date=None, results: str | None = None) -> DataFrame:
+    """The scored rows that a dashboard report needs.
+
+    With ``results``, the folder of a published results store, only its
+    flagged rows are read; a missing store raises. Otherwise the raw tables
+    are scored.
+    """
+    return scored_all(spark, tables_dir, date=date) if results is None else published_flagged(spark, results, date)
 
 
-def top_anomalies(spark: SparkSession, tables_dir: str, date=None, k: int = 10) -> DataFrame:
+def top_anomalies(
+    spark: SparkSession, tables_dir: str, date=None, k: int = 10, results: str | None = None
+) -> DataFrame:
     """The k highest-scoring flagged requests over all batches (or batch ``date``)."""
-    return rep.top_anomalies(_scored_for(spark, tables_dir, date), k)
+    return rep.top_anomalies(_scored_for(spark, tables_dir, date, results), k)
 
 
-def anomaly_stats(spark: SparkSession, tables_dir: str, date=None) -> DataFrame:
+def anomaly_stats(spark: SparkSession, tables_dir: str, date=None, results: str | None = None) -> DataFrame:
     """One row: the number of flagged requests (all batches or batch ``date``) and ``'success'``."""
-    return rep.anomaly_stats(_scored_for(spark, tables_dir, date))
+    return rep.anomaly_stats(_scored_for(spark, tables_dir, date, results))
 
 
 def top_anomalies_by_batch(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -90,8 +90,9 @@ def write_class_folders(records: DataFrame, root: str) -> None:
     """Write records as JSON Lines under ``root/date=…/kind=normal|anomaly|unknown``.
 
     ``records`` has ``batch_date`` and the seven raw fields. The six text
-    fields are written as JSON strings and ``label`` as a number; only the
-    dates present are replaced.
+    fields are written as JSON strings and ``label`` as a number. The dates
+    present are replaced as a whole: a class folder of theirs that has no rows
+    any more is emptied. Other dates stay as they are.
     """
     kind = (
         F.when(F.col("label") == 0, F.lit("normal"))
@@ -111,3 +112,11 @@ def write_class_folders(records: DataFrame, root: str) -> None:
         .partitionBy("date", "kind")
         .json(root)
     )
+    # Folders of the store by name only; no file is opened.
+    date_of, kind_of = (F.regexp_extract("path", r"/date=([^/]+)/kind=([^/]+)/[^/]+$", i) for i in (1, 2))
+    files = records.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    stored = files.select(date_of.alias("date"), kind_of.alias("kind")).distinct()
+    written = out.select(F.col("date").cast("string").alias("date"), "kind").distinct()
+    stale = stored.join(written.select("date").distinct(), "date", "left_semi").join(written, ["date", "kind"], "left_anti")
+    for row in stale.collect():
+        out.drop("date", "kind").limit(0).write.mode("overwrite").json(f"{root.rstrip('/')}/date={row['date']}/kind={row['kind']}")

@@ -5,12 +5,18 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from loganomaly.operators import clustering
-from loganomaly.plans import landing, streams
+from loganomaly.__main__ import main
+from loganomaly.operators.merge import merge_by_key
+from loganomaly.plans import batch, landing, reports, streams
+from loganomaly.schemas import RAW_FIELDS
 from loganomaly.sources import store
+from loganomaly.sources.jsonl import write_class_folders
 from loganomaly.streaming import jobs
 
 
@@ -44,6 +50,45 @@ def test_reports_leave_other_folders_alone(spark, scratch):
     assert sorted(os.listdir(scratch)) == ["centroids", "reports"]
 
 
+def test_a_class_folder_without_rows_is_emptied(spark, scratch):
+    fields = ", ".join(f"'x' {c}" for c in RAW_FIELDS if c != "label")
+    both = spark.sql(f"select explode(array(date'2026-03-01', date'2026-03-02')) batch_date, {fields}").crossJoin(
+        spark.sql("select explode(array(0L, 1L)) label"))
+    root = f"{scratch}/jsonl"
+    write_class_folders(both, root)
+    write_class_folders(both.where("label = 0 and batch_date = date'2026-03-01'"), root)
+    left = spark.read.json(root).select(F.col("date").cast("string"), "label").collect()
+    assert sorted(map(tuple, left)) == [("2026-03-01", 0), ("2026-03-02", 0), ("2026-03-02", 1)]
+
+
+def test_a_key_that_moves_to_another_date_is_stored_once(spark, scratch):
+    first = spark.sql("select 1L k, date'2026-03-01' batch_date, 'old' v")
+    moved = spark.sql("select 1L k, date'2026-03-02' batch_date, 'new' v")
+    for rows in (first, moved):
+        merge_by_key(spark, rows, f"{scratch}/t", ["k"], first.schema)
+    assert [r["v"] for r in spark.read.parquet(f"{scratch}/t").collect()] == ["new"]
+
+
+def test_reports_read_published_results(spark, scratch):
+    tables = tables_dir("sf0.001")
+    batch.run_all_batches(spark, tables, root=scratch)
+    results = f"{scratch}/results"
+    for job in (reports.anomaly_stats, reports.top_anomalies, landing.export_reports_json):
+        assert sorted(map(tuple, job(spark, tables, results=results).collect())) == sorted(map(tuple, job(spark, tables).collect()))
+        with pytest.raises(AnalysisException):
+            job(spark, tables, results=f"{scratch}/missing").collect()
+
+
+def test_command_line_lands_json_files(spark, scratch):
+    landing.write_jsonl_batches(spark, tables_dir("sf0.001"), root=f"{scratch}/in")
+    date = sorted(os.listdir(f"{scratch}/in"))[-1]
+    args = ["run_landed_files", f"{scratch}/in/{date}/*/*.json", "--date", date.removeprefix("date=")]
+    with pytest.raises(SystemExit):
+        main(args)
+    assert main([*args, "--root", f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out/results").count() > 0
+
+
 def test_compaction_of_a_quiet_stream(spark, scratch):
     out = f"{scratch}/partials"
     empty = spark.createDataFrame([], "n long")
