@@ -146,6 +146,16 @@ def _find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     size = 0
     seen_anchor, seen = None, np.empty(0, np.uint64)
+    last = None
+
+    def once(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Without the strings of repeated rows, which follow those of the first such row."""
+        nonlocal last
+        keys = np.column_stack([batch.column(i).to_numpy() for i in range(4)])
+        new = (keys != np.vstack([keys[:1] if last is None else last, keys[:-1]])).any(1)
+        new[0] |= last is None
+        last = keys[-1:]
+        return batch if new.all() else batch.filter(pa.array(new))
 
     def shard(rows: pa.Table) -> pa.RecordBatch:
         nonlocal seen_anchor, seen
@@ -185,7 +195,9 @@ def _find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate(x)) for x in zip(copied, found)], ["doc_id", "text_hash", "begin", "end"])
 
-    for batch in batches:
+    for batch in map(once, filter(len, batches)):
+        if not len(batch):
+            continue
         held.append(batch)
         size += batch.nbytes
         if size >= SHARD_BYTES:

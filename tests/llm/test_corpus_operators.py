@@ -107,8 +107,10 @@ def test_repeated_strings(spark, shard, monkeypatch):
                 gone.update(range(k, k + 100))
             seen.add(data[k:k + 100])
         want[i] = bytes(c for k, c in enumerate(data) if k not in gone)
-    found = repeats.cut_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {r["doc_id"]: bytes(r["kept"]) for r in found} == want
+    # Rows that occur several times keep what one such row would keep.
+    made = [*enumerate(texts), (0, texts[0]), (3, texts[3]), (3, texts[3])]
+    found = repeats.cut_repeats(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], bytes(r["kept"])) for r in found) == sorted((i, want[i]) for i, _ in made)
 
 
 ODD_PIECES = ["a", "the", "ing", " ", "  ", "\n", " ", " ", "é", "́", "'s", "'", "!!", "12", "漢字", "😀", "<|endoftext|>", "<|", "X", "\x1c"]
