@@ -229,3 +229,19 @@ def test_classifiers_on_held_out_texts(spark):
     assert np.mean([(held[i]["toxic"] >= 0.5) == t for i, _, t in labels if i in held]) > 0.95
     none = fit_quality(docs, known.limit(0), learn)
     assert {r[0] for r in docs.select(quality_score(none)("text")).collect()} == {0.5}
+
+
+def test_rare_toxic_words_count_beside_common_ones(spark):
+    # Made-up words stand for abuse: one in most toxic texts, one in a few, one in very few.
+    rng = random.Random(3)
+    made = []
+    for i in range(3000):
+        words = rng.choices(WORDS, k=rng.randint(20, 40))
+        mark = rng.choices(["grobfuzz", "snarkwig", "plodvexer"], [86, 11, 3])[0] if rng.random() < 0.4 else None
+        if mark:
+            words[rng.randrange(len(words))] = mark
+        made.append((i, " ".join(words), int(mark is not None), mark))
+    docs = spark.createDataFrame(made, "doc_id long, text string, toxic int, mark string")
+    model = fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.col("doc_id") % 3 != 0)
+    rare = docs.where("doc_id % 3 = 0 and mark = 'plodvexer'").select(toxicity_score(model)("text").alias("score")).collect()
+    assert len(rare) > 5 and np.mean([r["score"] >= 0.5 for r in rare]) > 0.8
