@@ -7,11 +7,14 @@ table of its own, so a lost executor costs no earlier stage.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loganomaly.llm.bloom import without_ids
 from loganomaly.llm.bpe import encode_documents
+from loganomaly.llm.compression import Constant
 from loganomaly.llm.exact_dedup import drop_copies
 from loganomaly.llm.frames import read_table
 from loganomaly.llm.minhash import near_duplicates
@@ -20,13 +23,18 @@ from loganomaly.llm.pieces import read_tokenizer, tokenizer_path
 from loganomaly.llm.quality import fit_quality, quality_score
 from loganomaly.session import materialize
 
+log = logging.getLogger("loganomaly")
+
 #: Documents below this probability of good quality are rejected.
 LEAST_QUALITY = 0.7
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a classifier trained on the labels accepts."""
+    """Documents that a classifier trained on the labels accepts; all of them if the labels cannot train one."""
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
+    if isinstance(model.curve, Constant):
+        log.warning("No quality classifier: the labels of these documents do not show both classes. All documents are kept.")
+        return docs
     return docs.where(quality_score(model)("text") >= LEAST_QUALITY)
 
 

@@ -44,13 +44,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Colum
     """At most ``most_docs`` labelled documents (text, label, part), written once.
 
     ``learn`` selects the rows of ``labels`` that may be learned from. The
-    sample is taken from the small label table by a hash of the id, so its
-    size is bounded before it is broadcast to the documents. ``part`` is 0 for
-    the half that builds dictionaries and 1 for the half that calibrates.
+    sample is taken by a hash of the id from the labels that have a document,
+    so its size is bounded before it is broadcast to the documents. ``part`` is
+    0 for the half that builds dictionaries and 1 for the half that calibrates.
     """
     mixed = F.xxhash64(F.lit("sample"), "doc_id")
     chosen = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & learn)
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
         .orderBy(mixed, "doc_id").limit(most_docs)
         .select(F.col("doc_id").alias("labelled_id"), "label", F.pmod(mixed, F.lit(2)).alias("part"))

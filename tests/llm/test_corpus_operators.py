@@ -12,8 +12,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loganomaly.llm import bpe, minhash, mixing, repeats, sharding, token_files, vectors
 from loganomaly.llm.components import components
+from loganomaly.llm.compression import labelled_sample
 from loganomaly.llm.exact_dedup import drop_copies, mark_copies
 from loganomaly.llm.pieces import piece_encoder, plain_tokenizer, read_tokenizer, tokenizer_path
 from loganomaly.llm.quality import fit_quality, quality_score
@@ -245,3 +247,17 @@ def test_rare_toxic_words_count_beside_common_ones(spark):
     model = fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.col("doc_id") % 3 != 0)
     rare = docs.where("doc_id % 3 = 0 and mark = 'plodvexer'").select(toxicity_score(model)("text").alias("score")).collect()
     assert len(rare) > 5 and np.mean([r["score"] >= 0.5 for r in rare]) > 0.8
+
+
+def test_documents_without_usable_labels_are_kept(spark, docs, rows, scratch):
+    schema = "doc_id long, quality int, toxic int"
+    # None, of other documents only, and of a single class.
+    for k, labels in enumerate([[], [(10_000 + i, i % 2, 0) for i in range(50)], [(i, 0, 0) for i in range(40)]]):
+        spark.createDataFrame(labels, schema).write.parquet(f"{scratch}/{k}/labels.parquet")
+        assert corpus_pipeline.good_documents(spark, docs, f"{scratch}/{k}").count() == len(rows)
+
+
+def test_labels_of_other_documents_take_no_room_in_the_sample(spark):
+    docs = spark.range(30).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    labels = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("quality"))
+    assert labelled_sample(docs, labels, "quality", F.lit(True), 30).count() == 30
