@@ -3,14 +3,14 @@
 Each vector is cut in two halves, and each half has a codebook of its own. The
 pairs of codes form a grid of cells far finer than either codebook. A query
 visits cells from the nearest on, in the order of the summed distances of
-their halves, until the share of neighbours that a sample asks for lies in
-the visited cells. Every vector met there is verified by its exact cosine.
+their halves, as far as sampled vectors have to look to meet nearly all of
+their neighbours. Every vector met there is verified by its exact cosine.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,6 +28,8 @@ CELL_VECTORS = 100
 #: Cell members and queries that are compared at a time.
 BLOCK = 2000
 RECALL = 0.999
+#: Vectors whose neighbours among all rows show how far a query has to look, and steps to a squared distance of one.
+PROBES, STEPS = 2000, 1024
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -67,15 +69,16 @@ def nearest_cells(left: np.ndarray, right: np.ndarray, within: float) -> list[tu
     return cells
 
 
-def _reach(sample: np.ndarray, codes: tuple[np.ndarray, np.ndarray], least: float) -> float:
-    """How far past its nearest cell a query has to look to find the target share of its neighbours.
+def _invented_reach(sample: np.ndarray, codes: tuple[np.ndarray, np.ndarray], least: float) -> float:
+    """How far past its nearest cell a query has to look for neighbours exactly at the threshold.
 
-    The sample rarely holds enough pairs near the threshold, so each sampled
-    vector is given a neighbour exactly at it, in a random direction: the
-    farthest, and so the hardest, neighbours that a search must find.
+    Each sampled vector is given such a neighbour on its way to another sampled
+    vector, and so in a direction in which the vectors really vary. This holds
+    where the rows have too few near pairs to learn from.
     """
-    side = np.random.default_rng(6).normal(size=sample.shape)
-    side = _unit(side - (side * sample).sum(1, keepdims=True) * sample)
+    side = np.roll(sample, 1, axis=0)
+    side = side - (side * sample).sum(1, keepdims=True) * sample
+    side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-12)
     other = least * sample + np.sqrt(1 - least ** 2) * side
     half = sample.shape[1] // 2
     here = [_distances(x, c) for x, c in zip((sample[:, :half], sample[:, half:]), codes)]
@@ -85,6 +88,31 @@ def _reach(sample: np.ndarray, codes: tuple[np.ndarray, np.ndarray], least: floa
     return float(np.quantile(past, RECALL)) + 1e-9
 
 
+def _real_reach(classes: DataFrame, dense: Callable, probes: np.ndarray, ids: np.ndarray, codes: tuple[np.ndarray, np.ndarray], least: float) -> float:
+    """How far past their nearest cells ``probes`` have to look for their neighbours among all rows."""
+    half = probes.shape[1] // 2
+    past = [d - d.min(1, keepdims=True) for d in (_distances(probes[:, :half], codes[0]), _distances(probes[:, half:], codes[1]))]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(8 * STEPS + 2, np.int64)
+        for batch in batches:
+            for begin in range(0, len(batch), BLOCK):
+                part = batch.slice(begin, BLOCK)
+                x = _unit(dense(part.column(0).to_pylist()))
+                row, probe = np.nonzero((x @ probes.T >= least) & (part.column(1).to_numpy()[:, None] != ids))
+                left, right = _distances(x[:, :half], codes[0]).argmin(1), _distances(x[:, half:], codes[1]).argmin(1)
+                far = past[0][probe, left[row]] + past[1][probe, right[row]]
+                total += np.bincount(np.ceil(far * STEPS).astype(np.int64), minlength=len(total))
+        step = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"step": step, "n": total[step]})
+
+    found = classes.select("embedding", "class_id").mapInArrow(count, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).orderBy("step").collect()
+    if not found:
+        return 0.0
+    pairs = np.cumsum([r["n"] for r in found])
+    return found[int(np.searchsorted(pairs, RECALL * pairs[-1]))]["step"] / STEPS
+
+
 def _compare(least: float, kind: type):
     """A function on one block of a cell: links found for its queries, and links that connect its groups."""
     def links(block: pd.DataFrame) -> pd.DataFrame:
@@ -135,11 +163,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
             row[:len(values)] = values
         return out
 
-    drawn = classes.orderBy(F.xxhash64("class_id")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
-    sample = _unit(dense(drawn.tolist()))
+    drawn = classes.orderBy(F.xxhash64("class_id")).limit(SAMPLE).select("embedding", "class_id").toPandas()
+    sample = _unit(dense(drawn["embedding"].tolist()))
     n_codes = int(min(MOST_CODES, max(1, np.sqrt(n / CELL_VECTORS))))
     codes = codebook(sample[:, :half], n_codes), codebook(sample[:, half:], n_codes)
-    within = _reach(sample, codes, least)
+    within = max(
+        _invented_reach(sample, codes, least),
+        _real_reach(classes, dense, sample[:PROBES], drawn["class_id"].to_numpy()[:PROBES], codes, least))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -209,6 +209,19 @@ def test_vector_links(spark):
     assert all(found[1000 + i]["n_links"] == 0 and found[1000 + i]["kept"] for i in range(len(odd)))
 
 
+@pytest.mark.parametrize("directions", [4, 64])
+def test_vector_links_across_many_cells(spark, directions, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_VECTORS", 4)
+    rng = np.random.default_rng(7)
+    base = rng.normal(size=(1200, directions)) @ rng.normal(size=(directions, 256))
+    x = np.concatenate([base, base[:400] + rng.normal(size=(400, directions)) @ rng.normal(size=(directions, 256)) * 0.3])
+    made = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    links = sum(r["n_links"] for r in vectors.near_vectors(made).select("n_links").collect())
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.9).sum() - len(x)
+    assert 0.98 * near <= links <= near
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(9)
     texts, labels = [], []
