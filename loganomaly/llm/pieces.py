@@ -22,9 +22,11 @@ from tokenizers import Tokenizer
 
 from loganomaly.llm.textbytes import SPACE, end_to_end
 
-#: Bytes of text that are cut and looked up at a time, and distinct pieces remembered.
+#: Bytes of text that are cut and looked up at a time, and the most memory that pieces may take.
 CHUNK_BYTES = 4 << 20
-MOST_PIECES = 500_000
+MOST_PIECE_BYTES = 48 << 20
+#: What Python needs for one remembered piece besides its bytes and ids.
+_PIECE_COST = 180
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -98,6 +100,7 @@ class PieceEncoder:
         self.known: dict[bytes, int] = {}
         self.ids = np.empty(1 << 16, np.uint32)
         self.used = 0
+        self.memory = 0
         self.starts = np.zeros(1 << 16, np.int64)
         self.lengths = np.zeros(1 << 16, np.int64)
 
@@ -137,6 +140,7 @@ class PieceEncoder:
         self.starts[first:n] = self.used + np.cumsum(lengths) - lengths
         self.lengths[first:n] = lengths
         self.used += len(flat)
+        self.memory += _PIECE_COST * len(pieces) + sum(map(len, pieces)) + 4 * len(flat)
         self.known.update(zip(pieces, range(first, n)))
 
     def _encode(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +165,7 @@ class PieceEncoder:
         pieces = pa.Array.from_buffers(
             pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
-        if len(self.known) + len(distinct) > MOST_PIECES:
+        if self.memory > MOST_PIECE_BYTES:
             self._forget()
         new = [p for p in distinct if p not in self.known]
         if new:

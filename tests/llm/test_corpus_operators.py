@@ -88,6 +88,15 @@ def test_near_duplicates(docs, rows, block, monkeypatch):
             assert (r["n_shingles"], r["component_id"]) == (len(sets[r["doc_id"]]), group[r["doc_id"]])
 
 
+def test_every_text_of_a_repeated_id_keeps_its_links(spark):
+    rng = random.Random(6)
+    one, other = _text(rng, 60), _text(rng, 60)
+    made = spark.createDataFrame([(5, one), (5, other), (7, f"{other} end"), (8, other), (9, one)], "doc_id long, text string")
+    found = minhash.near_duplicates(made).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(5, 5), (7, 5), (8, 5), (9, 5)} and len(found) == 5
+    assert minhash.near_duplicates(made.limit(0)).count() == 0
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40) if i != 20] + [(50, 60), (55, 60)], "a long, b long")
     found = {r["node"]: r["component"] for r in components(links).collect()}
