@@ -20,12 +20,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from loganomaly.llm.pieces import PieceEncoder, plain_tokenizer, ragged
 
 LEAF_BYTES = 1024
+#: Documents that are encoded at a time.
+SLICE_DOCS = 500
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -132,13 +134,25 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
 
     A missing or empty text has no tokens. An input column ``token_ids`` is replaced.
     """
-    @F.arrow_udf("array<int>")
-    def ids_of(texts: pa.Array) -> pa.Array:
-        ids = codec(definition).encode(texts)
-        ends = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int32)))
+    docs = docs.drop("token_ids")
 
-    return docs.withColumn("token_ids", ids_of("text"))
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = docs.columns.index("text")
+        for rows in _slices(batches):
+            ids = codec(definition).encode(rows.column(at))
+            ends = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
+            flat = np.concatenate([np.empty(0, np.uint32), *ids]).view(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], names=[*docs.columns, "token_ids"])
+
+    return docs.mapInArrow(encoded, T.StructType([*docs.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, so that the ids of a whole batch are never held at once."""
+    for batch in batches:
+        for begin in range(0, len(batch), SLICE_DOCS):
+            yield batch.slice(begin, SLICE_DOCS)
 
 
 def round_trip_digests(docs: DataFrame, definition: str) -> DataFrame:
@@ -149,7 +163,7 @@ def round_trip_digests(docs: DataFrame, definition: str) -> DataFrame:
     """
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(definition)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = own.encode(batch.column(1))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0),

@@ -23,8 +23,10 @@ from tokenizers import Tokenizer
 from loganomaly.llm.textbytes import SPACE, end_to_end
 
 #: Bytes of text that are cut and looked up at a time, and the most memory that pieces may take.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 MOST_PIECE_BYTES = 48 << 20
+#: New pieces that are encoded at a time.
+LEARNED = 4096
 #: What Python needs for one remembered piece besides its bytes and ids.
 _PIECE_COST = 180
 
@@ -59,7 +61,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def plain_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer without truncation and padding."""
+    """The tokenizer without truncation and padding, on one thread: Spark runs a task for each core already."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -168,8 +171,8 @@ class PieceEncoder:
         if self.memory > MOST_PIECE_BYTES:
             self._forget()
         new = [p for p in distinct if p not in self.known]
-        if new:
-            self._learn(new)
+        for begin in range(0, len(new), LEARNED):
+            self._learn(new[begin:begin + LEARNED])
         where = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[
             pieces.indices.to_numpy(zero_copy_only=False)]
         lengths = self.lengths[where]
