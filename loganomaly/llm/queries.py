@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loganomaly.llm import exact_dedup
 from loganomaly.llm.bpe import round_trip_digests
 from loganomaly.llm.frames import read_table
+from loganomaly.llm.hosts import judge_pages
 from loganomaly.llm.minhash import near_duplicates
 from loganomaly.llm.mixing import in_training_order, plan_mix
 from loganomaly.llm.pieces import read_tokenizer, tokenizer_path
@@ -23,6 +24,14 @@ from loganomaly.llm.toxicity import fit_toxicity, toxicity_score
 from loganomaly.llm.vectors import near_vectors
 from loganomaly.session import work_dir
 
+#: Hosts and paths whose pages are taken or left out whatever links say.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
 
 def _fold(folds: int) -> Column:
     """The fold of a document: a checksum of its id written as text."""
@@ -96,3 +105,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors with a cosine of at least 0.9 to one another."""
     return near_vectors(read_table(spark, folder, "embeddings"), 0.9)
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to take, by rules on their addresses and by the links between hosts."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_pages(read_table(spark, folder, "pages"), rules).select(
+        "page_id", "host", "path", "rule", "verdict", "trust", "distrust")
