@@ -36,7 +36,7 @@ def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _bitmap(hashes: DataFrame, bits: int, least: int) -> np.ndarray:
-    """The slots that were hit at least ``least`` (1 or 2) times, as a packed bitmap.
+    """The slots that were hit at least ``least`` (up to 100) times, as a packed bitmap.
 
     Each task sends its slots as packed positions per slice of the filter, a
     few bytes a row; each slice is counted where its positions arrive, batch
@@ -68,7 +68,7 @@ def _bitmap(hashes: DataFrame, bits: int, least: int) -> np.ndarray:
             for k, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 seen = hits.setdefault(k, np.zeros(width, np.uint8))
                 slots, times = np.unique(np.frombuffer(data, "<u4"), return_counts=True)
-                seen[slots] = np.minimum(2, seen[slots] + np.minimum(times, 2))
+                seen[slots] = np.minimum(least, seen[slots] + np.minimum(times, least))
         yield pa.RecordBatch.from_pydict({
             "slice": pa.array(list(hits), pa.int32()),
             "data": pa.array([np.packbits(x >= least).tobytes() for x in hits.values()], pa.binary())})

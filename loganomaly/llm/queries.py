@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loganomaly.llm import exact_dedup
 from loganomaly.llm.bpe import round_trip_digests
+from loganomaly.llm.collocations import collocations
 from loganomaly.llm.frames import read_table
 from loganomaly.llm.hosts import judge_pages
 from loganomaly.llm.minhash import near_duplicates
@@ -112,3 +113,8 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_pages(read_table(spark, folder, "pages"), rules).select(
         "page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def word_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations(read_table(spark, folder, "documents"))

@@ -13,7 +13,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def _mix(h: np.ndarray) -> np.ndarray:
+def mix(h: np.ndarray) -> np.ndarray:
+    """Well-spread 64-bit hashes of 64-bit numbers."""
     h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
     return h ^ (h >> np.uint64(33))
 
@@ -52,6 +53,6 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
                 continue
             shingle = np.full(len(text) - n + 1, n, np.uint64)
             for k in range(n):
-                shingle = _mix(shingle * np.uint64(0x9E3779B97F4A7C15) + text[k:len(text) - n + 1 + k])
+                shingle = mix(shingle * np.uint64(0x9E3779B97F4A7C15) + text[k:len(text) - n + 1 + k])
             out.append(np.unique(shingle))
     return out
