@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loganomaly.llm import exact_dedup
+from loganomaly.llm.alignment import align_tokens
 from loganomaly.llm.bpe import round_trip_digests
 from loganomaly.llm.collocations import collocations
 from loganomaly.llm.frames import read_table
@@ -118,3 +119,10 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def word_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words belong together."""
     return collocations(read_table(spark, folder, "documents"))
+
+
+def token_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentencepiece model lie over each other in every document."""
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return align_tokens(read_table(spark, folder, "documents"), read_tokenizer(tokenizer_path("byte_bpe_50k.json")), model)
