@@ -33,10 +33,15 @@ SLICES, HELD_PAIRS = 256, 1_000_000
 def gallop(values: np.ndarray, sought: np.ndarray) -> np.ndarray:
     """For each of the ascending ``sought`` the index of the first of the ascending ``values`` not below it.
 
-    All searches run side by side. Each starts where an even spread would have
-    it, widens its range by doubling steps and then halves it.
+    All searches run side by side. Each starts where an even spread between its
+    neighbours would have it, widens its range by doubling steps and then
+    halves it. The neighbours, every 32nd one, are searched for first.
     """
-    low = np.arange(len(sought)) * len(values) // max(1, len(sought))
+    if len(sought) > 64:
+        known = np.arange(0, len(sought), 32)
+        low = np.interp(np.arange(len(sought)), known, gallop(values, sought[::32])).astype(np.int64)
+    else:
+        low = np.arange(len(sought)) * len(values) // max(1, len(sought))
     high = low.copy()
     step, open_ = 1, np.flatnonzero((low > 0) & (values[low - 1] >= sought))
     while len(open_):
