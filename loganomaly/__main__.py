@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loganomaly.plans import analysis, batch, landing, reports, streams
+from loganomaly.plans import analysis, attacks, batch, landing, reports, streams
 
-MODULES = (reports, batch, landing, analysis, streams)
+MODULES = (reports, batch, landing, analysis, attacks, streams)
 
 
 def jobs() -> dict:

@@ -62,7 +62,7 @@ def status_code(text: Column | str) -> Column:
     """The status text as a number truncated toward zero to a 32-bit integer."""
     value = finite_number(text)
     return F.when(
-        (value >= F.lit(INT32_MIN)) & (value < F.lit(INT32_MAX + 1.0)),
+        (value > F.lit(INT32_MIN - 1.0)) & (value < F.lit(INT32_MAX + 1.0)),
         value.cast("int"),
     )
 

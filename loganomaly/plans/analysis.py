@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loganomaly.functions.scoring import weighted_distance
 from loganomaly.operators import classifier, clustering
-from loganomaly.operators.features import annotate
 from loganomaly.operators.iterative import robust_centroids
 from loganomaly.operators.joins import attach_small
 from loganomaly.operators.thresholds import best_f1_threshold
@@ -36,16 +37,16 @@ def approx_distinct_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_heavy_hitter_ips(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Addresses sending at least ``share`` of all valid requests, with their counts.
 
-    The counts are exact: a hash aggregate with map-side partial counts and
-    spilling keeps memory bounded per task whatever the number of addresses,
-    and one hot address costs one partial row per task. The total is a
-    scalar subquery over the same per-address counts (null address included
-    there); it re-reads only the time and address columns.
+    A first pass keeps a frequent-item sketch of at most ``2 / share`` addresses
+    in each task, which loses none that frequent. A second pass counts these
+    candidates exactly, so no other address is ever shuffled.
     """
-    feats = features_all(spark, tables_dir)
-    per_ip = feats.groupBy("ip").agg(F.count(F.lit(1)).alias("est_requests"))
-    n = per_ip.agg(F.sum("est_requests")).scalar()
-    return per_ip.where(F.col("ip").isNotNull() & (F.col("est_requests") >= F.lit(share) * n))
+    feats = features_all(spark, tables_dir).select("ip")
+    candidates = feats.where("ip is not null").freqItems(["ip"], share / 2).first()[0] or []
+    counts = feats.groupBy(F.when(F.col("ip").isin(candidates), F.col("ip")).alias("ip")).agg(F.count(F.lit(1)).alias("est_requests"))
+    counts = materialize(counts, "frequent-addresses")
+    n = counts.agg(F.sum("est_requests")).scalar()
+    return counts.where(F.col("ip").isNotNull() & (F.col("est_requests") >= F.lit(share) * n))
 
 
 def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,62 +80,57 @@ def learned_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best_f1_threshold(scored_all(spark, tables_dir))
 
 
-def score_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every batch scored under each stored parameter set: valid rows, flags, top score.
+def setting_scores(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[tuple[Row, Column]]]:
+    """All valid rows with the means of their batch, and each stored parameter set with its score of a row.
 
-    Parameter sets are a small configuration table read to the driver. Each
-    set adds a few columns to one aggregate, so all sets are scored in two
-    passes over the rows (centroids, then scores) without multiplying rows;
-    sets beyond ``SETTINGS_PER_PASS`` go to further passes.
+    Parameter sets are a small configuration table read to the driver. Each is
+    a column over the same rows, so all are scored without multiplying rows.
     """
     prepare(spark)
     settings = tables.detector_settings(spark, tables_dir).orderBy("setting_id").collect()
-    ann = annotate(tables.access_logs(spark, tables_dir), keep=["batch_date"])
-    valid = F.col("valid")
+    feats = features_all(spark, tables_dir)
 
-    def err(floor) -> F.Column:
+    def err(floor) -> Column:
         return F.when(F.col("status") >= F.lit(int(floor)), F.lit(1.0)).otherwise(F.lit(0.0))
 
     floors = sorted({int(s["error_floor"]) for s in settings})
-    cents = ann.groupBy("batch_date").agg(
-        F.count_if(valid).cast("bigint").alias("valid_rows"),
-        F.coalesce(F.avg(F.when(valid, F.col("response_time"))), F.lit(0.0)).alias("m1"),
-        F.coalesce(F.avg(F.when(valid, F.col("hour"))), F.lit(0.0)).alias("m2"),
-        F.coalesce(F.avg(F.when(valid, F.col("method_idx"))), F.lit(0.0)).alias("m4"),
-        *[F.coalesce(F.avg(F.when(valid, err(f))), F.lit(0.0)).alias(f"m3_{f}") for f in floors],
-    )
-    cents = materialize(cents)
-    rows = attach_small(ann.where(valid), cents.drop("valid_rows"), ["batch_date"])
+    means = {"m1": F.col("response_time"), "m2": F.col("hour"), "m4": F.col("method_idx")} | {f"m3_{f}": err(f) for f in floors}
+    cents = feats.groupBy("batch_date").agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(name) for name, c in means.items()])
+    return attach_small(feats, cents, ["batch_date"]), [
+        (s, weighted_distance(
+            "response_time", "hour", err(s["error_floor"]), "method_idx",
+            "m1", "m2", f"m3_{int(s['error_floor'])}", "m4",
+            latency_scale=float(s["latency_scale"]), hour_scale=float(s["hour_scale"]),
+            error_weight=float(s["error_weight"]), method_scale=float(s["method_scale"])))
+        for s in settings]
+
+
+def score_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every batch scored under each stored parameter set: valid rows, flags, top score.
+
+    All sets are scored in two passes over the rows (means, then scores); sets
+    beyond ``SETTINGS_PER_PASS`` go to further passes.
+    """
+    rows, scores = setting_scores(spark, tables_dir)
+    dates = tables.access_logs(spark, tables_dir).select("batch_date").distinct()
     parts = []
-    for start in range(0, len(settings), SETTINGS_PER_PASS):
-        chunk = settings[start:start + SETTINGS_PER_PASS]
-        aggs = []
-        for i, s in enumerate(chunk):
-            score = weighted_distance(
-                "response_time", "hour", err(s["error_floor"]), "method_idx",
-                "m1", "m2", f"m3_{int(s['error_floor'])}", "m4",
-                latency_scale=float(s["latency_scale"]), hour_scale=float(s["hour_scale"]),
-                error_weight=float(s["error_weight"]), method_scale=float(s["method_scale"]),
-            )
-            aggs += [
-                F.count_if(score > F.lit(float(s["threshold"]))).cast("bigint").alias(f"flagged_{i}"),
-                F.max(score).alias(f"top_{i}"),
-            ]
-        per_batch = rows.groupBy("batch_date").agg(*aggs)
-        per_batch = cents.select("batch_date", "valid_rows").join(per_batch, "batch_date", "left")
+    for start in range(0, len(scores), SETTINGS_PER_PASS):
+        chunk = scores[start:start + SETTINGS_PER_PASS]
+        per_batch = rows.groupBy("batch_date").agg(
+            F.count(F.lit(1)).alias("valid_rows"),
+            *[F.count_if(score > F.lit(float(s["threshold"]))).alias(f"flagged_{i}") for i, (s, score) in enumerate(chunk)],
+            *[F.max(score).alias(f"top_{i}") for i, (_, score) in enumerate(chunk)])
         pairs = F.array(*[
             F.struct(
                 F.lit(int(s["setting_id"])).cast("bigint").alias("setting_id"),
                 F.coalesce(F.col(f"flagged_{i}"), F.lit(0)).cast("bigint").alias("flagged"),
                 F.col(f"top_{i}").alias("top_score"),
             )
-            for i, s in enumerate(chunk)
+            for i, (s, _) in enumerate(chunk)
         ])
-        parts.append(per_batch.select("batch_date", "valid_rows", F.inline(pairs)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("setting_id", "batch_date", "valid_rows", "flagged", "top_score")
+        valid_rows = F.coalesce("valid_rows", F.lit(0)).cast("bigint").alias("valid_rows")
+        parts.append(dates.join(per_batch, "batch_date", "left").select("batch_date", valid_rows, F.inline(pairs)))
+    return reduce(DataFrame.unionByName, parts).select("setting_id", "batch_date", "valid_rows", "flagged", "top_score")
 
 
 def _fit_request_clusters(spark: SparkSession, tables_dir: str, k: int = 4):

@@ -14,7 +14,7 @@ typed AS (
 raw_typed AS (
     SELECT *,
         CASE WHEN isfinite(latency_num) THEN latency_num END AS response_time,
-        CASE WHEN isfinite(status_num) AND status_num >= -2147483648 AND status_num < 2147483648
+        CASE WHEN isfinite(status_num) AND status_num > -2147483649 AND status_num < 2147483648
              THEN CAST(trunc(status_num) AS INTEGER) END AS status
     FROM typed
 ),

@@ -16,6 +16,9 @@ RESULTS_TABLE = "detected_anomalies"
 #: Records scored as they arrive have a table of their own beside the published batches.
 LIVE_TABLE = "live_scored_records"
 
+#: What recovering partitions reports for a table that has none.
+NOT_PARTITIONED = "NOT_A_PARTITIONED_TABLE"
+
 
 def nothing_written(error: AnalysisException) -> bool:
     """True when a read failed because its folder is missing or holds no data file yet."""
@@ -30,8 +33,9 @@ def refresh_table(spark: SparkSession, name: str) -> None:
     """Reload partitions and the file list of a registered table."""
     try:
         spark.catalog.recoverPartitions(name)
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if error.getCondition() != NOT_PARTITIONED:
+            raise
     spark.catalog.refreshTable(name)
 
 

@@ -9,7 +9,7 @@ overwrite, which replaces exactly the dates present in the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,17 +38,26 @@ def write_batches(df: DataFrame, root: str, date_col: str = "batch_date", dates:
     them without rows in ``df`` is emptied, so a rerun leaves no old rows.
     """
     out = df.withColumnRenamed(date_col, DATE_PARTITION) if date_col != DATE_PARTITION else df
+    # The dates written are noted during the write, so nothing is computed twice to find them.
+    seen = Observation()
     (
-        out.write.mode("overwrite")
+        out.observe(seen, F.collect_set(DATE_PARTITION).alias("dates")).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE_PARTITION)
         .parquet(root)
     )
     if dates is not None:
-        covered = dates.select(F.col(dates.columns[0]).alias("covered")).where("covered is not null").distinct()
-        written = out.select(DATE_PARTITION).distinct()
-        for row in covered.join(written, F.col("covered") == F.col(DATE_PARTITION), "left_anti").collect():
-            replace_batch(out.limit(0), root, row["covered"])
+        written = set(seen.get.get("dates", []))
+        for row in dates.select(F.col(dates.columns[0]).alias("covered")).where("covered is not null").distinct().collect():
+            if row["covered"] not in written:
+                empty = df.sparkSession.createDataFrame([], out.schema)
+                replace_batch(empty, root, row["covered"])
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a folder was written to its end: its writer left the success marker."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
 def read_store(spark: SparkSession, root: str, schema: T.StructType, date_as: str = "batch_date") -> DataFrame:
