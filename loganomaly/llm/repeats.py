@@ -32,7 +32,8 @@ LENGTH, GRAM = 100, 32
 #: Bytes of text that are searched for anchors at a time, few enough to stay in a cache, and bytes of one shard.
 CHUNK_BYTES, SHARD_BYTES = 1 << 18, 4 << 20
 _BYTE = np.random.default_rng(8).integers(0, 1 << 63, 256, np.uint64)
-_ROOM = np.uint64((1 << 28) - 1)
+#: Positions take half of an anchor's key, which is room for the longest text that a row can hold.
+_ROOM = np.uint64((1 << 32) - 1)
 
 
 def _doubled(data: np.ndarray, width: int) -> np.ndarray:

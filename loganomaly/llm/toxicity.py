@@ -2,11 +2,11 @@
 
 Abuse is often a few words in a long, ordinary text, so whole-text sizes hide
 it. Each text is cut into short overlapping windows, and each window is
-compressed with a dictionary of ordinary text, and with four that hold the same
+compressed with a dictionary of ordinary text, and with four or more that hold the same
 ordinary text and, before it, what marks toxic documents. The first holds the
 most telling whole words. The second is built from the toxic documents without
 such words and holds beginnings of words, which are telling where they pile up,
-as in languages that inflect or compound. The other two hold all further words
+as in languages that inflect or compound. The others hold all further words
 and beginnings that are too frequent in toxic text to be there by chance, so
 rare abuse counts too; in the first two they would blur the strongest terms.
 Ordinary windows come out equally long; a window with abuse gets shorter.
@@ -80,7 +80,8 @@ def _telling(docs: DataFrame, terms: Column, least_share: float, most_terms: int
 
     A term is weighed by the z-score of its document frequency in toxic
     against ordinary text. The first list has those from ``least_share`` of the
-    highest score on, the second all others that are significant by themselves.
+    highest score on, but at most ``most_terms``; the second has all others that
+    are significant by themselves.
     """
     n1, n0 = docs.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not n1 or not n0:
@@ -104,9 +105,9 @@ def _telling(docs: DataFrame, terms: Column, least_share: float, most_terms: int
     others: list[str] = []
     begun: set[str] = set()
     for term, score in ranked:
-        chosen = strong if score >= least_share * best else others
+        chosen = strong if score >= least_share * best and len(strong) < most_terms else others
         starts = {term[:n] for n in range(1, len(term) + 1)}
-        if len(chosen) < most_terms and term not in begun and starts.isdisjoint(strong) and starts.isdisjoint(others):
+        if term not in begun and starts.isdisjoint(strong) and starts.isdisjoint(others):
             chosen.append(term)
             begun |= starts
     return strong, others
@@ -125,7 +126,9 @@ def _dictionaries(sample: DataFrame, marked_share: float, begun_share: float, mo
     beginnings = F.flatten(F.transform("words", lambda w: F.transform(
         F.sequence(F.lit(BEGINNING[0]), F.lit(BEGINNING[1])), lambda n: F.when(F.length(w) >= n, F.substr(w, F.lit(1), n)).otherwise(""))))
     begun, more_begun = _telling(unmarked, beginnings, begun_share, most_words)
-    texts = [f" {w} " for w in reversed(words)], [f" {w}" for w in reversed(begun)], [f" {w} " for w in reversed(more_words)], [f" {w}" for w in reversed(more_begun)]
+    # Further terms fill as many dictionaries as they need, since a long one would blur its first terms.
+    more = [(end, terms[i:i + most_words]) for end, terms in ((" ", more_words), ("", more_begun)) for i in range(0, max(1, len(terms)), most_words)]
+    texts = [[f" {w}{end}" for w in reversed(terms)] for end, terms in ((" ", words), ("", begun), *more)]
     return ordinary, tuple("".join(t).encode() + ordinary for t in texts)
 
 
@@ -136,7 +139,8 @@ def fit_toxicity(
     """Fit on at most ``most_docs`` of the labelled documents that ``learn`` selects.
 
     One half builds the dictionaries, the other half calibrates the threshold
-    curve. Labels of a single class give a constant score; none give 0.5.
+    curve. ``most_words`` is the number of terms in one dictionary; no
+    significant term is left out. Labels of a single class give a constant score; none give 0.5.
     """
     sample = labelled_sample(docs, labels, "toxic", learn, most_docs)
     ordinary, toxic = _dictionaries(sample, marked_share, begun_share, most_words)
