@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loganomaly.plans import analysis, attacks, batch, landing, reports, streams
+from loganomaly.plans import analysis, attacks, batch, landing, reports, scheduled, streams
 
-MODULES = (reports, batch, landing, analysis, attacks, streams)
+MODULES = (reports, batch, landing, analysis, attacks, scheduled, streams)
 
 
 def jobs() -> dict:
@@ -31,8 +31,7 @@ def jobs() -> dict:
             params = list(sig.parameters.values())
             required = {p.name for p in params[2:] if p.default is inspect.Parameter.empty}
             reads = [p.name for p in params[:2]]
-            runnable = reads == ["spark", "tables_dir"] and not required or (
-                reads == ["spark", "source"] and required <= {"date", "root"})
+            runnable = reads in (["spark", "tables_dir"], ["spark", "source"]) and required <= {"date", "root"}
             if runnable and sig.return_annotation in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
@@ -42,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     registry = jobs()
     parser = argparse.ArgumentParser(prog="loganomaly", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(registry))
-    parser.add_argument("tables_dir", help="folder of the tables, or the files that run_landed_files lands")
+    parser.add_argument("tables_dir", help="folder of the tables, or the landing folder or files of run_landing_area and run_landed_files")
     parser.add_argument("--date", help="batch date for jobs that take one (yyyy-MM-dd)")
     parser.add_argument("--root", help="output root for jobs that write stores")
     parser.add_argument("--results", help="published results store that dashboard reports read")

@@ -48,6 +48,18 @@ def event_time(text: Column | str) -> Column:
     return F.when(F.substring(t, 11, 1) == F.lit("T"), parsed)
 
 
+#: A time as people write it: parts without leading zeros, a space for the ``T``, spaces before it.
+LENIENT_TIME = r"^ *(\d{4})-(\d{1,2})-(\d{1,2})[T ](\d{1,2}):(\d{1,2}):(\d{1,2})(?!\d)"
+
+
+def repaired_time(text: Column | str) -> Column:
+    """A badly written request time in its proper form, or null if it names no real time."""
+    t = _col(text)
+    parts = [F.lpad(F.regexp_extract(t, LENIENT_TIME, i), 4 if i == 1 else 2, "0") for i in range(1, 7)]
+    written = F.concat(parts[0], F.lit("-"), parts[1], F.lit("-"), parts[2], F.lit("T"), parts[3], F.lit(":"), parts[4], F.lit(":"), parts[5])
+    return F.when(t.rlike(LENIENT_TIME) & event_time(written).isNotNull(), written)
+
+
 def finite_number(text: Column | str) -> Column:
     """The text as a finite double, else null."""
     t = _col(text)

@@ -13,15 +13,16 @@ from importlib import resources
 PRELUDE = "_prelude.sql"
 
 
-def _text(name: str) -> str:
+def shared_sql(name: str) -> str:
+    """The text of one SQL file."""
     return resources.files(__package__).joinpath(name).read_text(encoding="utf-8")
 
 
 def sql_for(name: str) -> str:
     """The reference SQL of job ``name``, with the shared prelude inlined."""
-    body = _text(f"{name}.sql")
+    body = shared_sql(f"{name}.sql")
     if "{prelude}" in body:
-        body = body.replace("{prelude}", _text(PRELUDE))
+        body = body.replace("{prelude}", shared_sql(PRELUDE))
     return body
 
 

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from loganomaly.operators import reports as rep
 from loganomaly.operators.centroid import fit_centroids
 from loganomaly.plans.batch import stored_centroid
-from loganomaly.plans.common import features_all, resolve_date
+from loganomaly.plans.common import features_all, resolve_date, scored_all
 from loganomaly.session import prepare, work_dir
-from loganomaly.sources import tables
+from loganomaly.sources import catalog, store, tables
 from loganomaly.streaming import jobs
+from loganomaly.streaming.dashboard import Dashboard
 from loganomaly.streaming.sources import log_line_stream, valid_features
 
 # A pattern that only the table's own name matches: a stream reads folders, and this
@@ -63,14 +64,11 @@ def _root(spark: SparkSession, root: str | None, name: str) -> str:
     return root.rstrip("/") if root else work_dir(spark, name)
 
 
-def _partials(spark, tables_dir, root, name, partial, merge, schema) -> DataFrame:
+def _totals(spark, tables_dir, root, name, totals, keys, schema) -> DataFrame:
     prepare(spark)
     root = _root(spark, root, name)
-    q = jobs.partial_aggregate_job(
-        _lines(spark, tables_dir), f"{root}/out", f"{root}/checkpoint", partial, name=name, merge=merge
-    )
-    _run(q)
-    return merge(jobs.read_partials(spark, f"{root}/out", schema))
+    _run(jobs.totals_job(_lines(spark, tables_dir), f"{root}/out", f"{root}/checkpoint", totals, name=name))
+    return jobs.read_totals(spark, f"{root}/out", keys, schema)
 
 
 def stream_ingest_lines(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -96,40 +94,40 @@ def stream_anomaly_count(spark: SparkSession, tables_dir: str, date=None, root:
     """Running records, flagged and null-score counts per landing date, fixed centroid."""
     prepare(spark)
     c = fixed_centroid(spark, tables_dir, date)
-    return _partials(
-        spark, tables_dir, root, "stream_anomaly_count", jobs.anomaly_count_partial(c),
-        jobs.merge_anomaly_counts, "batch_date date, records bigint, flagged bigint, null_scores bigint",
+    return _totals(
+        spark, tables_dir, root, "stream_anomaly_count", jobs.anomaly_counts(c),
+        ["batch_date"], "batch_date date, records bigint, flagged bigint, null_scores bigint",
     )
 
 
 def stream_hourly_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Requests, errors and server errors per event-time hour, late rows included."""
-    return _partials(
-        spark, tables_dir, root, "stream_hourly_counts", jobs.hourly_partial, jobs.merge_hourly,
+    return _totals(
+        spark, tables_dir, root, "stream_hourly_counts", jobs.hourly_counts, ["window_start"],
         "window_start timestamp, requests bigint, errors bigint, server_errors bigint",
     )
 
 
 def stream_late_arrivals(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Per landing date: records, those arriving over an hour late, the largest delay."""
-    return _partials(
-        spark, tables_dir, root, "stream_late_arrivals", jobs.late_arrival_partial, jobs.merge_late_arrivals,
+    return _totals(
+        spark, tables_dir, root, "stream_late_arrivals", jobs.late_arrivals, ["batch_date"],
         "batch_date date, records bigint, late bigint, max_delay_seconds bigint",
     )
 
 
 def stream_ip_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Running requests, errors and last event time per client address."""
-    return _partials(
-        spark, tables_dir, root, "stream_ip_counts", jobs.ip_partial, jobs.merge_ip_counts,
+    return _totals(
+        spark, tables_dir, root, "stream_ip_counts", jobs.ip_counts, ["ip"],
         "ip string, requests bigint, errors bigint, last_seen timestamp",
     )
 
 
 def stream_dedup_deliveries(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Each distinct non-blank line once, with its first arrival and delivery count."""
-    return _partials(
-        spark, tables_dir, root, "stream_dedup_deliveries", jobs.delivery_partial, jobs.merge_deliveries,
+    return _totals(
+        spark, tables_dir, root, "stream_dedup_deliveries", jobs.deliveries, ["line"],
         "line string, first_arrival timestamp, deliveries bigint",
     )
 
@@ -144,20 +142,44 @@ def stream_scored_sink(spark: SparkSession, tables_dir: str, date=None, root: st
 
 
 def live_anomaly_report(
-    spark: SparkSession, tables_dir: str, date=None, root: str | None = None, trigger: str | None = None
+    spark: SparkSession, tables_dir: str, date=None, root: str | None = None
 ) -> DataFrame:
-    """The flagged count and the top-ten report, kept current as lines arrive.
+    """The flagged count and the top-ten report of all lines that have arrived.
 
-    Runs to the end of the available lines; with ``trigger="10 seconds"`` the
-    same job keeps running and refreshes every ten seconds.
+    ``start_dashboard`` keeps such a report current until it is stopped.
     """
     prepare(spark)
     c = fixed_centroid(spark, tables_dir, date)
     root = _root(spark, root, "live_anomaly_report")
-    q = jobs.live_report_job(_lines(spark, tables_dir), f"{root}/out", f"{root}/checkpoint", c, trigger=trigger)
-    if trigger is None:
-        _run(q)
-    return jobs.merge_live_report(spark, f"{root}/out")
+    q = jobs.live_report_job(_lines(spark, tables_dir), f"{root}/out", f"{root}/checkpoint", c, trigger=None)
+    _run(q)
+    return jobs.read_live_report(spark, f"{root}/out")
+
+
+def start_dashboard(
+    spark: SparkSession, tables_dir: str, date=None, root: str | None = None, trigger: str | None = jobs.LIVE_TRIGGER
+) -> Dashboard:
+    """Publish all batches and the live feed as one table and return the running dashboard.
+
+    Both sides have partitions of their own in ``detected_anomalies``, so each
+    can run again without repeating its rows or removing the other's. Starting
+    again with the same ``root`` goes on from the checkpoint.
+    """
+    prepare(spark)
+    root = _root(spark, root, "dashboard")
+    c = fixed_centroid(spark, tables_dir, date)
+    dates = tables.access_logs(spark, tables_dir).select("batch_date")
+    store.write_batches(scored_all(spark, tables_dir), f"{root}/results/feed=batch", dates=dates, part=0)
+    catalog.register_table(spark, f"{root}/results")
+    return Dashboard(spark, jobs.scored_sink_job(
+        _lines(spark, tables_dir), f"{root}/results", f"{root}/checkpoint", c, table=catalog.RESULTS_TABLE, trigger=trigger, feed="live"))
+
+
+def live_dashboard_service(spark: SparkSession, tables_dir: str, date=None, root: str | None = None) -> DataFrame:
+    """The dashboard's report over the shared table once the live feed has caught up."""
+    service = start_dashboard(spark, tables_dir, date, root, trigger=None)
+    _run(service.query)
+    return service.report()
 
 
 def batch_live_report(spark: SparkSession, tables_dir: str, c: jobs.Centroid, k: int = 10) -> DataFrame:

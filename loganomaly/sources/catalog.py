@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 RESULTS_TABLE = "detected_anomalies"
-#: Records scored as they arrive have a table of their own beside the published batches.
+#: Records scored against a fixed centroid, without the published batches.
 LIVE_TABLE = "live_scored_records"
 
 #: What recovering partitions reports for a table that has none.
@@ -39,6 +39,14 @@ def refresh_table(spark: SparkSession, name: str) -> None:
     spark.catalog.refreshTable(name)
 
 
+def add_partitions(spark: SparkSession, name: str, partitions: list[dict]) -> None:
+    """Make new partitions of a registered table known, without listing all the others."""
+    if partitions:
+        specs = " ".join("PARTITION (" + ", ".join(f"`{k}` = '{v}'" for k, v in p.items()) + ")" for p in partitions)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
+    spark.catalog.refreshTable(name)
+
+
 def register_table(spark: SparkSession, path: str, name: str = RESULTS_TABLE) -> DataFrame:
     """(Re)register ``path`` as external table ``name`` and return the table.
 

@@ -9,7 +9,7 @@ is not taken for a line break.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loganomaly.sources.store import batch_path
@@ -41,20 +41,17 @@ def land_area(spark: SparkSession, source: str, root: str) -> dict:
     """Copy all lines of every ``date=…`` folder below ``source`` into one flat folder a date below ``root``.
 
     Class folders and other folders within a date are taken together. Returns
-    the number of files of each date; files outside such folders are left
+    the number of files of each date, empty ones aside; files outside such folders are left
     alone. Raises when ``source`` is missing.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
     files = dict(listing.select(date_folder(F.col("path")).alias("date")).where("date is not null").groupBy("date").count().collect())
     text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(source)
     lines = text.select("value", date_folder(F.col("_metadata.file_path")).alias("date")).where("date is not null")
-    written = Observation()
     (
-        lines.observe(written, F.collect_set("date").alias("dates")).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").option("lineSep", "\n").partitionBy("date").text(root)
+        lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
+        .partitionBy("date").text(root)
     )
-    for date in set(files) - set(written.get.get("dates", [])):
-        land_lines(spark.createDataFrame([], "line string"), root, date)
     return files
 
 

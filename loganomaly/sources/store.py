@@ -31,27 +31,35 @@ def replace_batch(df: DataFrame, root: str, date) -> str:
     return path
 
 
-def write_batches(df: DataFrame, root: str, date_col: str = "batch_date", dates: DataFrame | None = None) -> None:
-    """Write every batch of ``df`` under ``root/date=…``, replacing only those dates.
+def write_batches(
+    df: DataFrame, root: str, date_col: str = "batch_date", dates: DataFrame | None = None, part: int | None = None,
+) -> set:
+    """Write every batch of ``df`` under ``root/date=…``, replacing only those dates; returns the dates written.
+
+    With ``part`` they lie one level deeper, in ``root/date=…/part=…``, and only
+    that part of each date is replaced.
 
     ``dates`` holds the dates that the run covers in its first column. One of
     them without rows in ``df`` is emptied, so a rerun leaves no old rows.
     """
     out = df.withColumnRenamed(date_col, DATE_PARTITION) if date_col != DATE_PARTITION else df
     # The dates written are noted during the write, so nothing is computed twice to find them.
-    seen = Observation()
+    seen, levels = Observation(), [DATE_PARTITION]
+    if part is not None:
+        out, levels = out.withColumn("part", F.lit(part)), [DATE_PARTITION, "part"]
     (
         out.observe(seen, F.collect_set(DATE_PARTITION).alias("dates")).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DATE_PARTITION)
+        .partitionBy(*levels)
         .parquet(root)
     )
+    written = set(seen.get.get("dates", []))
     if dates is not None:
-        written = set(seen.get.get("dates", []))
         for row in dates.select(F.col(dates.columns[0]).alias("covered")).where("covered is not null").distinct().collect():
             if row["covered"] not in written:
-                empty = df.sparkSession.createDataFrame([], out.schema)
-                replace_batch(empty, root, row["covered"])
+                empty = df.sparkSession.createDataFrame([], df.drop(date_col).schema)
+                empty.write.mode("overwrite").parquet(batch_path(root, row["covered"]) + ("" if part is None else f"/part={part}"))
+    return written
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -1,26 +1,22 @@
 """Structured Streaming jobs over arriving log lines.
 
-Pattern: every micro-batch is processed without streaming state and writes
-its result into its own folder ``<out>/mb=<batch id>`` with a static
-overwrite. A replayed micro-batch (after a failure, or a restart from the
-checkpoint) reads the same input files and replaces its own folder, so
-nothing is lost or counted twice. Aggregates are written as per-batch
-partials and merged when read: counts and sums add, maxima and minima
-combine, and a top-k merges the per-batch top-ks. Late rows therefore count
-however late they arrive, with no watermark that an odd timestamp could
-push forward, and the partials are tiny next to the lines.
-
-The row-level sinks (raw records, features) use Spark's file sink, whose
-commit log makes appends exactly-once; the scored sink writes
-``batch_date=D/mb=N`` folders and refreshes the published table after each
-micro-batch.
+Totals are streaming aggregations: Spark keeps one row for each key in its
+RocksDB state store, on disk and in the checkpoint, and each micro-batch writes
+the keys that it changed into its own folder ``<out>/mb=<batch id>``. There is
+no watermark, so late rows count however late they arrive, and one odd
+timestamp cannot close a window for others.
+
+A replayed micro-batch (after a failure, or a restart from the checkpoint)
+reads the same input files and replaces what it wrote before, so nothing is
+lost or counted twice. The row-level sinks (raw records, features) use Spark's
+file sink, whose commit log makes appends exactly-once.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from loganomaly.functions.scoring import threshold_flag, weighted_distance
 from loganomaly.operators import reports as rep
 from loganomaly.params import DetectorParams, DEFAULT_PARAMS
-from loganomaly.schemas import PARSED_LINE_COLUMNS
-from loganomaly.sources import catalog
+from loganomaly.schemas import PARSED_LINE_COLUMNS, SCORED_SCHEMA
+from loganomaly.sources import catalog, store
+from loganomaly.sources.jsonl import is_blank
 from loganomaly.streaming.sources import parsed_records, valid_features
 
 LIVE_TRIGGER = "10 seconds"
@@ -71,178 +68,97 @@ def _start(
     checkpoint: str,
     trigger: str | None,
     name: str,
+    mode: str = "append",
 ) -> StreamingQuery:
-    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(handler)
+    writer = stream.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
     return writer.start()
 
 
-def _write_partial(df: DataFrame, out: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{out}/mb={batch_id}")
+# ---------------------------------------------------------------- totals
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Merged snapshots of a job's partials live beside them, never inside, so the
-# partial folder stays a clean ``mb=`` partitioned table.
-def _snapshots(out: str) -> str:
-    return f"{out.rstrip('/')}_snapshots"
 
-
-def _latest_snapshot(spark: SparkSession, out: str) -> tuple[DataFrame | None, int]:
-    try:
-        snaps = spark.read.parquet(_snapshots(out))
-    except AnalysisException as error:
-        if not catalog.nothing_written(error):
-            raise
-        return None, -1
-    # From the folder names: a snapshot of a quiet stream has no rows.
-    upto = max(int(re.search(r"/upto=(\d+)/", path)[1]) for path in snaps.inputFiles())
-    return snaps.where(F.col("upto") == upto).drop("upto"), upto
-
-
-def read_partials(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """Every partial output of a job: the latest merged snapshot plus the
-    per-micro-batch outputs written after it (empty when nothing was written)."""
-    snap, upto = _latest_snapshot(spark, out)
-    try:
-        parts = spark.read.parquet(out).where(F.col("mb") > upto).drop("mb")
-    except AnalysisException as error:
-        if not catalog.nothing_written(error):
-            raise
-        parts = spark.createDataFrame([], schema)
-    return parts if snap is None else snap.unionByName(parts)
-
-
-def compact_partials(
-    spark: SparkSession, out: str, merge: Callable[[DataFrame], DataFrame], upto: int
-) -> None:
-    """Merge the snapshot and every partial up to batch ``upto`` into a new snapshot.
-
-    ``merge`` must map partial rows to partial rows (sums, minima, maxima, a
-    top-k), so snapshots can be merged again. Only settled batches may be
-    compacted: a stream replays at most its latest batch. Nothing is deleted;
-    old folders are left to the storage's retention policy.
-    """
-    snap, done = _latest_snapshot(spark, out)
-    if upto <= done:
-        return
-    parts = spark.read.parquet(out).where((F.col("mb") > done) & (F.col("mb") <= upto)).drop("mb")
-    rows = parts if snap is None else snap.unionByName(parts)
-    merge(rows).write.mode("overwrite").parquet(f"{_snapshots(out)}/upto={upto}")
-
-
-DEFAULT_COMPACT_EVERY = 100
-
-
-# ---------------------------------------------------------------- aggregates
-
-def partial_aggregate_job(
+def totals_job(
     lines: DataFrame,
     out: str,
     checkpoint: str,
-    partial: Callable[[DataFrame], DataFrame],
+    totals: Callable[[DataFrame], DataFrame],
     trigger: str | None = None,
-    name: str = "partials",
-    merge: Callable[[DataFrame], DataFrame] | None = None,
-    compact_every: int = DEFAULT_COMPACT_EVERY,
+    name: str = "totals",
 ) -> StreamingQuery:
-    """Run ``partial`` on each micro-batch's lines and keep its result per batch id.
-
-    With ``merge``, every ``compact_every`` batches the settled partials are
-    merged into a snapshot, so reading the result never has to open more
-    than ``compact_every`` batch folders plus one snapshot.
-    """
-    spark = lines.sparkSession
+    """Keep the grouped ``totals`` of all lines so far; each micro-batch writes the rows that it changed."""
+    conf = lines.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    # The stream takes over the setting when it starts; the session keeps its own.
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return _start(totals(lines), lambda rows, n: rows.write.mode("overwrite").parquet(f"{out}/mb={n}"), checkpoint, trigger, name, "update")
+    finally:
+        conf.set(STATE_STORE, before)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_partial(partial(batch), out, batch_id)
-        if merge is not None and batch_id > 0 and batch_id % compact_every == 0:
-            compact_partials(spark, out, merge, batch_id - 1)
 
-    return _start(lines, handle, checkpoint, trigger, name)
+def read_totals(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
+    """The latest row of each key (empty when nothing was written)."""
+    try:
+        rows = spark.read.parquet(out)
+    except AnalysisException as error:
+        if not catalog.nothing_written(error):
+            raise
+        return spark.createDataFrame([], schema)
+    values = [c for c in rows.columns if c not in (*keys, "mb")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "mb").alias("latest")).select(*keys, "latest.*")
 
 
-def anomaly_count_partial(c: Centroid, params: DetectorParams = DEFAULT_PARAMS):
-    def partial(lines: DataFrame) -> DataFrame:
-        scored = score_fixed(valid_features(lines), c, params)
-        return scored.groupBy("batch_date").agg(
+def anomaly_counts(c: Centroid, params: DetectorParams = DEFAULT_PARAMS) -> Callable[[DataFrame], DataFrame]:
+    """Per landing date: records, flagged ones and null scores against a fixed centroid."""
+    def totals(lines: DataFrame) -> DataFrame:
+        return score_fixed(valid_features(lines), c, params).groupBy("batch_date").agg(
             F.count(F.lit(1)).alias("records"),
             F.count_if(F.col("prediction") == 1).alias("flagged"),
             F.count_if(F.col("anomaly_score").isNull()).alias("null_scores"),
         )
-    return partial
+    return totals
 
 
-def merge_anomaly_counts(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("batch_date").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("records", "flagged", "null_scores")]
-    )
-
-
-def hourly_partial(lines: DataFrame) -> DataFrame:
-    feats = valid_features(lines)
-    return feats.groupBy(F.date_trunc("hour", "event_time").alias("window_start")).agg(
+def hourly_counts(lines: DataFrame) -> DataFrame:
+    """Requests, errors and server errors of each hour of event time."""
+    return valid_features(lines).groupBy(F.date_trunc("hour", "event_time").alias("window_start")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("is_error") == 1.0).alias("errors"),
         F.count_if(F.col("status") >= 500).alias("server_errors"),
     )
 
 
-def merge_hourly(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("window_start").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("requests", "errors", "server_errors")]
-    )
-
-
-def late_arrival_partial(lines: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
-    feats = valid_features(lines)
+def late_arrivals(lines: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per landing date: records, late ones, and the largest delay in whole seconds."""
     delay_us = F.unix_micros(F.col("arrival_time").cast("timestamp")) - F.unix_micros("event_time")
-    return feats.groupBy("batch_date").agg(
+    return valid_features(lines).groupBy("batch_date").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(delay_us > F.lit(late_after_seconds * 1_000_000)).alias("late"),
-        F.max(F.floor(delay_us / F.lit(1_000_000.0))).alias("max_delay_seconds"),
-    )
-
-
-def merge_late_arrivals(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("batch_date").agg(
-        F.sum("records").cast("bigint").alias("records"),
-        F.sum("late").cast("bigint").alias("late"),
-        F.max("max_delay_seconds").cast("bigint").alias("max_delay_seconds"),
+        F.max(F.floor(delay_us / F.lit(1_000_000.0))).cast("bigint").alias("max_delay_seconds"),
     )
 
 
-def ip_partial(lines: DataFrame) -> DataFrame:
-    feats = valid_features(lines)
-    return feats.groupBy("ip").agg(
+def ip_counts(lines: DataFrame) -> DataFrame:
+    """Requests, errors and last event time of each client address."""
+    return valid_features(lines).groupBy("ip").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("is_error") == 1.0).alias("errors"),
         F.max("event_time").alias("last_seen"),
     )
 
 
-def merge_ip_counts(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("ip").agg(
-        F.sum("requests").cast("bigint").alias("requests"),
-        F.sum("errors").cast("bigint").alias("errors"),
-        F.max("last_seen").alias("last_seen"),
-    )
-
-
-def delivery_partial(lines: DataFrame) -> DataFrame:
-    non_blank = lines.where(~F.col("line").rlike(r"^\s*$"))
-    return non_blank.groupBy("line").agg(
+def deliveries(lines: DataFrame) -> DataFrame:
+    """First arrival and number of deliveries of each line that is not blank."""
+    return lines.where(~is_blank(F.col("line"))).groupBy("line").agg(
         F.min(F.col("arrival_time").cast("timestamp")).alias("first_arrival"),
         F.count(F.lit(1)).alias("deliveries"),
     )
 
 
-def merge_deliveries(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("line").agg(
-        F.min("first_arrival").alias("first_arrival"),
-        F.sum("deliveries").cast("bigint").alias("deliveries"),
-    )
-
-
 # ---------------------------------------------------------------- live report
 
 def live_report_job(
@@ -253,45 +169,45 @@ def live_report_job(
     params: DetectorParams = DEFAULT_PARAMS,
     trigger: str | None = LIVE_TRIGGER,
     name: str = "live_anomaly_report",
-    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Per micro-batch: its flagged count and its own top k, kept per batch id.
+    """Keep the flagged count and the top k of all lines so far.
 
-    Every ``compact_every`` batches the settled counts are summed and the
-    settled top-ks reduced to one top k in snapshots.
+    Each micro-batch adds its own rows to the report of the one before. Reports
+    take turns in two folders, so the last complete one is always there, and
+    their size does not grow with the time the stream runs.
     """
     spark = lines.sparkSession
 
-    def top_k(rows: DataFrame) -> DataFrame:
-        return rows.orderBy(*rep.report_order()).limit(params.top_k)
-
-    def total(rows: DataFrame) -> DataFrame:
-        return rows.agg(F.coalesce(F.sum("flagged"), F.lit(0)).cast("bigint").alias("flagged"))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = rep.flagged(score_fixed(valid_features(batch), c, params)).persist()
+        found = rep.flagged(score_fixed(valid_features(batch), c, params)).drop("batch_date").persist()
         try:
-            _write_partial(flagged.agg(F.count(F.lit(1)).alias("flagged")), f"{out}/counts", batch_id)
-            _write_partial(top_k(flagged).drop("batch_date"), f"{out}/top", batch_id)
+            total, rows = found.count(), found
+            if batch_id:
+                last = spark.read.parquet(_turn(out, batch_id - 1)).where(F.col("batch") == batch_id - 1)
+                total += last.select("total").first()["total"]
+                rows = found.unionByName(last.select(F.inline("top")))
+            top = rows.orderBy(*rep.report_order()).limit(params.top_k)
+            top.agg(F.collect_list(F.struct(*found.columns)).alias("top")).select(
+                F.lit(batch_id).cast("long").alias("batch"), F.lit(total).cast("long").alias("total"), "top",
+            ).write.mode("overwrite").parquet(_turn(out, batch_id))
         finally:
-            flagged.unpersist()
-        if batch_id > 0 and batch_id % compact_every == 0:
-            compact_partials(spark, f"{out}/counts", total, batch_id - 1)
-            compact_partials(spark, f"{out}/top", top_k, batch_id - 1)
+            found.unpersist()
 
     return _start(lines, handle, checkpoint, trigger, name)
 
 
-def merge_live_report(spark: SparkSession, out: str, k: int = 10) -> DataFrame:
-    """The final report: top k over the per-batch top ks, with the total count."""
-    counts = read_partials(spark, f"{out}/counts", "flagged bigint")
-    tops = read_partials(
-        spark, f"{out}/top",
-        "ip string, event_time timestamp, status bigint, response_time double, label bigint, "
-        "anomaly_score double, prediction int, cluster int",
-    )
-    total = counts.agg(F.coalesce(F.sum("flagged"), F.lit(0)).cast("bigint")).scalar()
-    return rep.top_anomalies(tops, k).select("*", total.alias("total_anomalies"))
+def _turn(out: str, batch_id: int) -> str:
+    return f"{out}/turn={batch_id % 2}"
+
+
+def read_live_report(spark: SparkSession, out: str, k: int = 10) -> DataFrame:
+    """The latest complete report: the top k with the total count; no rows before the first one."""
+    reports = [spark.read.parquet(_turn(out, n)) for n in (0, 1) if store.is_complete(spark, _turn(out, n))]
+    if not reports:
+        return rep.top_anomalies(spark.createDataFrame([], SCORED_SCHEMA), k).withColumn("total_anomalies", F.lit(0).cast("long"))
+    latest = reduce(DataFrame.unionByName, reports).orderBy(F.desc("batch")).limit(1)
+    total = latest.first()["total"]
+    return rep.top_anomalies(latest.select(F.inline("top")), k).withColumn("total_anomalies", F.lit(total).cast("long"))
 
 
 # ---------------------------------------------------------------- row sinks
@@ -330,34 +246,31 @@ def scored_sink_job(
     params: DetectorParams = DEFAULT_PARAMS,
     table: str | None = catalog.LIVE_TABLE,
     trigger: str | None = None,
+    feed: str | None = None,
 ) -> StreamingQuery:
-    """Append scored records under ``batch_date=D/mb=N``; refresh the table after each write."""
+    """Append scored records under ``date=D/part=N``, N being the micro-batch; refresh the table after each write.
+
+    With ``feed``, the rows are one side of a table shared with others and lie below ``feed=…``.
+    """
     spark = lines.sparkSession
-    registered = []
+    known: list[bool] = []
+    within = {} if feed is None else {"feed": feed}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_fixed(valid_features(batch), c, params).withColumn("mb", F.lit(batch_id))
-        (
-            scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_date", "mb").parquet(out)
-        )
-        if table:
-            if registered:
-                catalog.refresh_table(spark, table)
+        scored = score_fixed(valid_features(batch), c, params)
+        dates = store.write_batches(scored, "/".join([out, *(f"{k}={v}" for k, v in within.items())]), part=batch_id)
+        if table and dates:
+            if known:
+                catalog.add_partitions(spark, table, [within | {"date": d, "part": batch_id} for d in dates])
             else:
-                try:
-                    catalog.register_table(spark, out, table)
-                    registered.append(True)
-                except AnalysisException as error:
-                    # No valid record has arrived yet; a later micro-batch registers the table.
-                    if not catalog.nothing_written(error):
-                        raise
+                catalog.register_table(spark, out, table)
+                known.append(True)
 
     return _start(lines, handle, checkpoint, trigger, "stream_scored_sink")
 
 
 def read_scored_sink(spark: SparkSession, out: str) -> DataFrame:
-    df = spark.read.parquet(out)
+    df = spark.read.parquet(out).withColumnRenamed("date", "batch_date")
     return df.select(
         "batch_date", "ip", "event_time", "status", "response_time", "label",
         "anomaly_score", "prediction", "cluster",

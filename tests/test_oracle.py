@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck, duck_rows, spark_rows, tables_dir
-from loganomaly.plans import analysis, attacks, batch, landing, reports
+from loganomaly.plans import analysis, attacks, batch, landing, reports, scheduled
 from loganomaly.plans.sql import oracle_queries, sql_for
 
 JOBS = {
@@ -52,6 +52,7 @@ JOBS = {
     "duplicate_records_report": landing.duplicate_records_report,
     "score_with_settings": analysis.score_with_settings,
     "learned_threshold": analysis.learned_threshold,
+    "replay_quarantine": scheduled.replay_quarantine,
     "attack_incidents": attacks.attack_incidents,
     "ip_flood_windows": attacks.ip_flood_windows,
     "service_outages": attacks.service_outages,

@@ -89,16 +89,17 @@ def test_command_line_lands_json_files(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out/results").count() > 0
 
 
-def test_compaction_of_a_quiet_stream(spark, scratch):
-    out = f"{scratch}/partials"
-    empty = spark.createDataFrame([], "n long")
+def test_a_quiet_stream_reports_nothing(spark, scratch):
+    lines = spark.sql("select 1L file_id, 1L line_no, date'2026-03-01' batch_date, timestamp_ntz'2026-03-01 10:00:00' arrival_time, '{broken' line")
+    lines.write.parquet(f"{scratch}/log_lines.parquet")
     for batch in range(3):
-        jobs._write_partial(empty, out, batch)
-    jobs.compact_partials(spark, out, lambda df: df, 1)
-    assert jobs.read_partials(spark, out, "n long").count() == 0
-    jobs.compact_partials(spark, out, lambda df: df, 2)
-    jobs._write_partial(spark.range(2).select(F.col("id").alias("n")), out, 3)
-    assert jobs.read_partials(spark, out, "n long").count() == 2
+        lines.write.mode("append").parquet(f"{scratch}/log_lines.parquet")
+        assert streams.stream_ip_counts(spark, scratch, root=f"{scratch}/ips").count() == 0
+        centroid = jobs.Centroid(0.0, 0.0, 0.0, 0.0)
+        feed = streams._lines(spark, scratch)
+        jobs.live_report_job(feed, f"{scratch}/live", f"{scratch}/ckpt", centroid, trigger=None).awaitTermination()
+        assert jobs.read_live_report(spark, f"{scratch}/live").count() == 0
+    assert streams.stream_dedup_deliveries(spark, scratch).first()["deliveries"] == 4
 
 
 def test_centers_are_the_means_of_their_members(spark):

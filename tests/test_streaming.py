@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
-from loganomaly.plans import streams
-from loganomaly.schemas import LOG_LINES_SCHEMA
+from conftest import duck, tables_dir
+from loganomaly.plans import reports, streams
 from loganomaly.sources.jsonl import parse_json_lines
 from loganomaly.streaming import jobs
 from loganomaly.streaming.sources import log_line_stream, valid_features
@@ -61,22 +64,84 @@ def test_ingest_survives_restart_and_equals_batch(spark, scratch):
     assert rows(got) == rows(want, got.columns)
 
 
-def test_partials_merge_and_replay_idempotently(spark, scratch):
-    lines, parts = feed_parts(spark)
-    feed, out, ckpt = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ckpt"
-    arrive(parts[0], feed)
-    run(jobs.partial_aggregate_job(stream(spark, feed), out, ckpt, jobs.hourly_partial))
-    for part in parts[1:]:
-        arrive(part, feed)
-    run(jobs.partial_aggregate_job(stream(spark, feed), out, ckpt, jobs.hourly_partial))
-    schema = "window_start timestamp, requests bigint, errors bigint, server_errors bigint"
-    got = rows(jobs.merge_hourly(jobs.read_partials(spark, out, schema)))
-    # Replaying micro-batch 0 rewrites its own folder only.
-    jobs._write_partial(jobs.hourly_partial(parts[0]), out, 0)
-    assert rows(jobs.merge_hourly(jobs.read_partials(spark, out, schema))) == got
-    want = rows(jobs.merge_hourly(jobs.hourly_partial(lines)))
-    assert got == want
-    assert len(os.listdir(out)) >= PARTS
+def _plain_rows(folder):
+    """Valid records of the feed by plain Python: landing date, arrival, event time, address, status."""
+    found = []
+    for day, arrival, line in duck(folder).execute("SELECT batch_date, arrival_time, line FROM log_lines").fetchall():
+        try:
+            record = json.loads(line)
+        except ValueError:
+            continue
+        text = record.get("timestamp") if isinstance(record, dict) else None
+        if not isinstance(text, str) or not re.match(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d", text, re.ASCII):
+            continue
+        try:
+            time = datetime.strptime(text[:19], "%Y-%m-%dT%H:%M:%S")
+        except ValueError:
+            continue
+        status = str(record.get("status")).strip()
+        number = float(status) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", status, re.ASCII) else None
+        found.append((day, arrival, time, record.get("ip"), int(number) if number is not None and abs(number) < 2 ** 31 else None))
+    return found
+
+
+def _plain_totals(folder):
+    hours, days, ips, lines = {}, {}, {}, {}
+    for day, arrival, time, ip, status in _plain_rows(folder):
+        error = status is not None and status >= 400
+        h = hours.setdefault(time.replace(minute=0, second=0), [0, 0, 0])
+        h[0], h[1], h[2] = h[0] + 1, h[1] + error, h[2] + (status is not None and status >= 500)
+        late = (arrival - time) // timedelta(seconds=1)
+        d = days.setdefault(day, [0, 0, late])
+        d[0], d[1], d[2] = d[0] + 1, d[1] + (arrival - time > timedelta(hours=1)), max(d[2], late)
+        i = ips.setdefault(ip, [0, 0, time])
+        i[0], i[1], i[2] = i[0] + 1, i[1] + error, max(i[2], time)
+    for arrival, line in duck(folder).execute("SELECT arrival_time, line FROM log_lines").fetchall():
+        if line.strip(" \t\n\v\f\r"):
+            seen = lines.setdefault(line, [arrival, 0])
+            seen[0], seen[1] = min(seen[0], arrival), seen[1] + 1
+    return {"hourly_counts": hours, "late_arrivals": days, "ip_counts": ips, "deliveries": lines}
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_totals_equal_plain_python_after_a_restart(spark, scratch, sf):
+    _, parts = feed_parts(spark, sf)
+    arrive(parts[0], f"{scratch}/feed")
+    arrive(parts[1], f"{scratch}/feed")
+    want = _plain_totals(tables_dir(sf))
+    for name in want:
+        run(jobs.totals_job(stream(spark, f"{scratch}/feed"), f"{scratch}/{name}", f"{scratch}/{name}-ckpt", getattr(jobs, name)))
+    arrive(parts[2], f"{scratch}/feed")
+    arrive(parts[3], f"{scratch}/feed")
+    for name, totals in want.items():
+        run(jobs.totals_job(stream(spark, f"{scratch}/feed"), f"{scratch}/{name}", f"{scratch}/{name}-ckpt", getattr(jobs, name)))
+        key = {"hourly_counts": "window_start", "late_arrivals": "batch_date", "ip_counts": "ip", "deliveries": "line"}[name]
+        got = jobs.read_totals(spark, f"{scratch}/{name}", [key], "").collect()
+        assert {r[0]: list(r[1:]) for r in got} == totals, name
+        assert len(got) == len(totals) and len(os.listdir(f"{scratch}/{name}")) >= PARTS
+    assert spark.conf.get(jobs.STATE_STORE) != jobs.ROCKSDB
+
+
+def test_the_dashboard_joins_history_and_live_feed(spark, scratch):
+    sf = tables_dir("sf0.001")
+    first = [tuple(r) for r in streams.live_dashboard_service(spark, sf, root=scratch).orderBy("rank").collect()]
+    both = reports.anomaly_stats(spark, sf).first()[0] + streams.stream_anomaly_count(spark, sf).agg(F.sum("flagged")).first()[0]
+    assert len(first) == 10 and {r[-1] for r in first} == {both}
+    sides = spark.table("detected_anomalies").groupBy("feed").count().collect()
+    service = streams.start_dashboard(spark, sf, root=scratch, trigger="1 second")
+    shown = []
+
+    def show(rows):
+        shown.append([tuple(r) for r in rows])
+        if len(shown) == 2:
+            service.stop()
+
+    service.watch(show, seconds=0.5)
+    assert shown == [first, first] and not service.query.isActive
+    assert sorted(spark.table("detected_anomalies").groupBy("feed").count().collect()) == sorted(sides)
+    spark.sql("DROP TABLE detected_anomalies")
+    with pytest.raises(AnalysisException):
+        service.report()
 
 
 def test_live_report_equals_batch_after_restart(spark, scratch):
@@ -89,7 +154,7 @@ def test_live_report_equals_batch_after_restart(spark, scratch):
     run(jobs.live_report_job(stream(spark, feed), out, ckpt, c, trigger=None))
     arrive(parts[3], feed)
     run(jobs.live_report_job(stream(spark, feed), out, ckpt, c, trigger=None))
-    got = jobs.merge_live_report(spark, out).orderBy("rank").collect()
+    got = jobs.read_live_report(spark, out).orderBy("rank").collect()
     want = streams.batch_live_report(spark, sf, c).orderBy("rank").collect()
     assert len(got) == len(want) > 0
     for g, w in zip(got, want):
@@ -112,42 +177,17 @@ def test_scored_sink_matches_batch_scores(spark, scratch):
     assert rows(got, ["batch_date", "ip", "prediction"]) == rows(want, ["batch_date", "ip", "prediction"])
 
 
-def test_dedup_and_late_arrivals_match_batch(spark):
-    sf = tables_dir("sf0.001")
-    lines = spark.read.schema(LOG_LINES_SCHEMA).parquet(f"{sf}/log_lines.parquet")
-    assert rows(streams.stream_dedup_deliveries(spark, sf)) == rows(jobs.merge_deliveries(jobs.delivery_partial(lines)))
-    late = rows(streams.stream_late_arrivals(spark, sf))
-    assert late == rows(jobs.merge_late_arrivals(jobs.late_arrival_partial(lines)))
-    assert sum(r[1] for r in late) == valid_features(lines).count()
-
-
-def test_compacted_partials_give_the_same_result(spark, scratch):
-    lines, parts = feed_parts(spark)
-    feed, out, ckpt = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ckpt"
-    for part in parts:
-        arrive(part, feed)
-    q = jobs.partial_aggregate_job(stream(spark, feed), out, ckpt, jobs.ip_partial,
-                                   merge=jobs.merge_ip_counts, compact_every=2)
-    run(q)
-    schema = "ip string, requests bigint, errors bigint, last_seen timestamp"
-    assert os.path.isdir(f"{out}_snapshots")
-    got = rows(jobs.merge_ip_counts(jobs.read_partials(spark, out, schema)))
-    assert got == rows(jobs.merge_ip_counts(jobs.ip_partial(lines)))
-    jobs.compact_partials(spark, out, jobs.merge_ip_counts, PARTS - 1)
-    assert rows(jobs.merge_ip_counts(jobs.read_partials(spark, out, schema))) == got
-
-
-def test_live_report_with_compaction_equals_batch(spark, scratch):
-    lines, parts = feed_parts(spark)
+def test_a_half_written_report_is_not_read(spark, scratch):
     sf = tables_dir("sf0.001")
     c = streams.fixed_centroid(spark, sf)
     feed, out, ckpt = f"{scratch}/feed", f"{scratch}/live", f"{scratch}/ckpt"
-    for part in parts:
+    for part in feed_parts(spark)[1][:2]:
         arrive(part, feed)
-    run(jobs.live_report_job(stream(spark, feed), out, ckpt, c, trigger=None, compact_every=2))
-    got = [tuple(r) for r in jobs.merge_live_report(spark, out).orderBy("rank").collect()]
-    want = [tuple(r) for r in streams.batch_live_report(spark, sf, c).orderBy("rank").collect()]
-    assert [g[:3] + g[4:] for g in got] == [w[:3] + w[4:] for w in want]
+    run(jobs.live_report_job(stream(spark, feed), out, ckpt, c, trigger=None))
+    totals = [spark.read.parquet(f"{out}/turn={n}").first()["total"] for n in (0, 1)]
+    assert jobs.read_live_report(spark, out).first()["total_anomalies"] == totals[1] > totals[0]
+    os.rename(f"{out}/turn=1/_SUCCESS", f"{scratch}/marker")
+    assert jobs.read_live_report(spark, out).first()["total_anomalies"] == totals[0]
 
 
 def test_live_report_runs_on_its_ten_second_trigger(spark, scratch):
@@ -164,7 +204,7 @@ def test_live_report_runs_on_its_ten_second_trigger(spark, scratch):
     finally:
         q.stop()
     assert q.exception() is None
-    got = jobs.merge_live_report(spark, out).orderBy("rank").collect()
+    got = jobs.read_live_report(spark, out).orderBy("rank").collect()
     want = streams.batch_live_report(spark, sf, c).orderBy("rank").collect()
     assert [r["ip"] for r in got] == [r["ip"] for r in want]
     assert got[0]["total_anomalies"] == want[0]["total_anomalies"]
