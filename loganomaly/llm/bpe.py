@@ -135,15 +135,15 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     A missing or empty text has no tokens. An input column ``token_ids`` is replaced.
     """
     docs = docs.drop("token_ids")
+    columns, at = docs.columns, docs.columns.index("text")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = docs.columns.index("text")
         for rows in _slices(batches):
             ids = codec(definition).encode(rows.column(at))
             ends = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
             flat = np.concatenate([np.empty(0, np.uint32), *ids]).view(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*rows.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], names=[*docs.columns, "token_ids"])
+                [*rows.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], names=[*columns, "token_ids"])
 
     return docs.mapInArrow(encoded, T.StructType([*docs.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
 

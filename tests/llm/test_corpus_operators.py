@@ -142,6 +142,16 @@ def test_bpe_equals_the_tokenizer():
             assert [codec.decode(x) for x in found] == [tokenizer.decode(x, skip_special_tokens=False) for x in want]
 
 
+def test_encoded_documents_keep_their_columns(spark, docs, rows):
+    definition = read_tokenizer(tokenizer_path("byte_bpe_50k.json"))
+    found = bpe.encode_documents(docs.withColumn("token_ids", F.lit("old")), definition)
+    assert found.columns == [*docs.columns, "token_ids"]
+    tokenizer = plain_tokenizer(definition)
+    want = [(*r, tokenizer.encode(r[1] or "", add_special_tokens=False).ids) for r in rows]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+    assert bpe.encode_documents(docs.limit(0), definition).count() == 0
+
+
 def test_packed_blocks_round_trip():
     rng = np.random.default_rng(3)
     for ids in (rng.integers(0, 50_000, 3000), np.r_[np.zeros(500), 2 ** 32 - 1], np.full(130, 7), np.arange(65)):
