@@ -1,8 +1,8 @@
 """Word pairs and longer phrases that occur together far more often than their parts would.
 
-Most phrases are rare, and a first pass finds out which certainly are: its
-filter keeps small counters for words and pairs. Longer phrases can only be
-frequent where all pairs in them are. The others are counted in sorted runs:
+Most phrases are rare, and a first pass finds out which: it counts hashes of
+words and pairs and keeps a filter of the frequent ones. Longer phrases can
+only be frequent where all pairs in them are. The others are counted in sorted runs:
 each task sorts the phrases of a large block of text and sends each of them
 once, with its count, to where all counts of a phrase are added. Frequent phrases then make one stream of counts, which
 is read in two orders. In prefix order it runs beside the phrases sorted by
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from loganomaly.llm.bloom import filter_bits, occurs_in_numpy
 from loganomaly.llm.shingles import mix
 from loganomaly.llm.textbytes import end_to_end
-from loganomaly.session import materialize
+from loganomaly.session import materialize, materialize_counted
 
 #: Bytes of text whose phrases are counted together before they are sent on.
 BLOCK_BYTES = 4 << 20
@@ -62,17 +62,16 @@ def _pairs(hashed: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndar
     return mix(mix(hashed[first]) * np.uint64(0x9E3779B97F4A7C15) + hashed[second])
 
 
-def phrase_hashes(lang: str, texts: pa.Array, most: int) -> np.ndarray:
-    """Hashes of the words and pairs in these texts, each as often as it occurs but at most ``most`` times."""
+def phrase_hashes(lang: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words and pairs in these texts, and how often each occurs."""
     word, names, piece = _words(*end_to_end(texts))
     if not len(word):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
     hashed = _hashes(lang, names)
     at = np.flatnonzero(piece[:-1] == piece[1:])
     pairs, counts = np.unique(word[at] * len(names) + word[at + 1], return_counts=True)
-    return np.append(
-        np.repeat(hashed, np.minimum(np.bincount(word, minlength=len(names)), most)),
-        np.repeat(_pairs(hashed, pairs // len(names), pairs % len(names)), np.minimum(counts, most)))
+    return (np.append(hashed, _pairs(hashed, pairs // len(names), pairs % len(names))),
+            np.append(np.bincount(word, minlength=len(names)), counts))
 
 
 def count_phrases(
@@ -133,7 +132,8 @@ def phrase_counts(docs: DataFrame, most_words: int, least: int) -> DataFrame:
     """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _blocks(batches):
-            yield pa.RecordBatch.from_pydict({"hash": phrase_hashes(lang, texts, enough).view(np.int64)})
+            found, n = phrase_hashes(lang, texts)
+            yield pa.RecordBatch.from_pydict({"hash": found.view(np.int64), "n": n})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _blocks(batches):
@@ -142,11 +142,10 @@ def phrase_counts(docs: DataFrame, most_words: int, least: int) -> DataFrame:
                     [pa.repeat(lang, len(counts)), phrases.cast(pa.string()), pa.array(counts, pa.int64()), pa.repeat(pa.scalar(words, pa.int32()), len(counts))],
                     ["lang", "phrase", "n", "words"])
 
-    enough = min(least, 100)
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    # A text has about one word or pair to four bytes.
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    may_count = occurs_in_numpy(rows.mapInArrow(hashes, "hash long"), filter_bits(size // 4), enough)
+    often = rows.mapInArrow(hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    often, n_often = materialize_counted(often.select("hash"), "frequent-hashes")
+    may_count = occurs_in_numpy(often, filter_bits(n_often))
     found = rows.mapInArrow(count, "lang string, phrase string, n long, words int")
     return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= least))
 
