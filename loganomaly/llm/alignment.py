@@ -28,6 +28,8 @@ from loganomaly.session import materialize
 CHUNK_BYTES, CHUNK_DOCS = 1 << 20, 2000
 #: Parts that id pairs are counted in, and pairs whose counts a task holds at a time.
 SLICES, HELD_PAIRS = 256, 1_000_000
+#: Chunks of documents whose pairs one task looks up.
+TASK_CHUNKS = 32
 
 
 def gallop(values: np.ndarray, sought: np.ndarray) -> np.ndarray:
@@ -253,7 +255,7 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     # Counts are dealt out in parts that fit a task; a few parts go to several tasks each, so that all have work.
     n_pairs = counts.agg(F.sum(F.octet_length("codes"))).first()[0] or 0
     parts = int(min(SLICES, max(1, -(-n_pairs // (8 * HELD_PAIRS)))))
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, parts)
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, parts, chunks.count() // TASK_CHUNKS)
     copies = -(-tasks // parts)
 
     def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
