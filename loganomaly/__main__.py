@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of tables.
 
-    python -m loganomaly JOB TABLES_DIR [--date D] [--root R] [--results R] [--out PATH] [--show N]
+    python -m loganomaly JOB TABLES_DIR [--date D] [--root R] [--results R] [--address A] [--out PATH] [--show N]
 
 or, on a cluster, ``spark-submit loganomaly/__main__.py JOB TABLES_DIR ...``.
 The job's result is written as Parquet to ``--out`` (replacing it), or its
@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loganomaly.plans import analysis, attacks, batch, landing, reports, scheduled, streams
+from loganomaly.plans import analysis, attacks, batch, landing, periods, reports, scheduled, streams
 
-MODULES = (reports, batch, landing, analysis, attacks, scheduled, streams)
+MODULES = (reports, batch, landing, analysis, attacks, periods, scheduled, streams)
 
 
 def jobs() -> dict:
@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--date", help="batch date for jobs that take one (yyyy-MM-dd)")
     parser.add_argument("--root", help="output root for jobs that write stores")
     parser.add_argument("--results", help="published results store that dashboard reports read")
+    parser.add_argument("--address", help="client address that erase_client removes")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
@@ -58,6 +59,8 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["root"] = args.root
     if args.results and "results" in params:
         kwargs["results"] = args.results
+    if args.address and "address" in params:
+        kwargs["address"] = args.address
     missing = [n for n, p in list(params.items())[2:] if p.default is inspect.Parameter.empty and n not in kwargs]
     if missing:
         parser.error(f"{args.job} needs " + " and ".join(f"--{n}" for n in missing))

@@ -16,6 +16,10 @@ Rules:
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -99,3 +103,9 @@ def label_value(text: Column | str) -> Column:
     """A label read as text (a JSON number or a quoted number) as a bigint."""
     t = _col(text)
     return F.coalesce(t.try_cast("bigint"), finite_number(t).try_cast("bigint"))
+
+
+def names_address(columns: list[str], address: str) -> Column:
+    """True when one of the text columns holds ``address``, also with zeros before it, but not as part of a longer number."""
+    form = rf"(?<![0-9])0*{re.escape(address)}(?![0-9])"
+    return reduce(or_, [F.coalesce(F.col(c).contains(address) & F.col(c).rlike(form), F.lit(False)) for c in columns])

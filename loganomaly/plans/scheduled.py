@@ -1,7 +1,8 @@
-"""Scheduled jobs over a growing landing area: whole folders, new files only, and repaired records.
+"""Scheduled jobs over a growing landing area: whole folders, new files only, repaired records and erased clients.
 
-All of them keep one root folder with the stores ``raw``, ``features``,
-``results`` and ``quarantine`` by date. Every step replaces whole dates, so a
+All of them keep one root folder with the stores ``features``, ``results``
+and ``quarantine`` by date, beside what arrived: ``raw`` text, or ``records``
+and ``lines`` in columns. Every step replaces whole dates, so a
 run that broke off can simply be started again.
 """
 
@@ -13,19 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loganomaly.functions.parsing import repaired_time
+from loganomaly.functions.parsing import names_address, repaired_time
 from loganomaly.operators.detector import detect
 from loganomaly.operators.features import preprocess, quarantine
-from loganomaly.schemas import ACCESS_LOGS_SCHEMA, FEATURES_SCHEMA, SCORED_SCHEMA
+from loganomaly.schemas import ACCESS_LOGS_SCHEMA, FEATURES_SCHEMA, LOG_LINES_SCHEMA, SCORED_SCHEMA
 from loganomaly.session import materialize, prepare, work_dir
 from loganomaly.sources import catalog, store, tables
 from loganomaly.sources.jsonl import parse_json_lines
-from loganomaly.sources.landing import land_area
+from loganomaly.sources.landing import dated_lines, land_area
+from loganomaly.sources.serverlogs import parse_server_lines
 
 log = logging.getLogger("loganomaly")
 
-_QUARANTINE_SCHEMA = T.StructType(
-    [f for f in ACCESS_LOGS_SCHEMA.fields if f.name != "batch_date"] + [T.StructField("reason", T.StringType())])
+_RECORD_SCHEMA = T.StructType([f for f in ACCESS_LOGS_SCHEMA.fields if f.name != "batch_date"])
+_QUARANTINE_SCHEMA = T.StructType([*_RECORD_SCHEMA.fields, T.StructField("reason", T.StringType())])
+_LINE_SCHEMA = T.StructType([f for f in LOG_LINES_SCHEMA.fields if f.name != "batch_date"])
+#: What a request asked for; kept beside the features and scores of server logs.
+_REQUEST_FIELDS = [T.StructField("method", T.StringType()), T.StructField("url", T.StringType())]
 
 
 def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -79,6 +84,33 @@ def run_landing_area(spark: SparkSession, source: str, root: str | None = None)
         "batch_date", "lines", "broken", "valid_rows", "flagged", "null_scores")
 
 
+def run_server_logs(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Run web servers' own text access logs to the published results.
+
+    ``source`` holds ``date=yyyy-MM-dd`` folders of log files in the form that
+    ``sources/serverlogs.py`` describes; each folder is one batch. Lines of any
+    other form are kept in the column ``unread`` of the store ``records``. Features
+    and results of these dates are replaced and published as
+    ``detected_anomalies``. Returns the scored rows of these dates with the
+    method and url of each request.
+    """
+    prepare(spark)
+    root = root.rstrip("/") if root else work_dir(spark, "server-logs")
+    lines = dated_lines(spark, source).withColumnsRenamed({"value": "line", "date": "batch_date"})
+    landed = store.write_batches(parse_server_lines(lines), f"{root}/records")
+    dates = materialize(spark.createDataFrame([(d,) for d in landed], "batch_date date"), "landed-dates")
+    raw = spark.read.parquet(f"{root}/records").withColumnRenamed("date", "batch_date").join(F.broadcast(dates), "batch_date", "left_semi")
+    log.info("%d lines of another form were set aside", raw.where("unread is not null").count())
+    request = [f.name for f in _REQUEST_FIELDS]
+    store.write_batches(preprocess(raw.where("unread is null"), keep=["batch_date", *request]), f"{root}/features", dates=dates)
+    schema = T.StructType([*FEATURES_SCHEMA.fields, *_REQUEST_FIELDS])
+    features = store.read_store(spark, f"{root}/features", schema).join(F.broadcast(dates), "batch_date", "left_semi")
+    store.write_batches(detect(features, by=["batch_date"], keep=request), f"{root}/results", dates=dates)
+    catalog.register_table(spark, f"{root}/results")
+    scored = T.StructType([*SCORED_SCHEMA.fields[:2], *_REQUEST_FIELDS, *SCORED_SCHEMA.fields[2:]])
+    return store.read_store(spark, f"{root}/results", scored).join(F.broadcast(dates), "batch_date", "left_semi")
+
+
 def run_new_landings(spark: SparkSession, tables_dir: str, root: str, landed_before: str | None = None) -> DataFrame:
     """Catch up with files that landed since the last run: rescore their dates, leave all others alone.
 
@@ -173,3 +205,75 @@ def _stage_repairs(spark: SparkSession, root: str, stage: str) -> None:
     # The dates come last: only with them is the stage full.
     features.unionByName(preprocess(repaired, keep=["batch_date"])).write.mode("overwrite").parquet(f"{stage}/features")
     dates.write.mode("overwrite").parquet(f"{stage}/dates")
+
+
+def erase_client(spark: SparkSession, tables_dir: str, root: str | None = None, address: str = "10.66.13.7") -> DataFrame:
+    """Erase every record and line that names a client's address from all stores, and score the dates again.
+
+    A new ``root`` is first filled from access_logs and log_lines. What the
+    affected dates keep is staged before anything is replaced. A stage found
+    full belongs to a run that broke off and is finished first, so neither the
+    erased rows nor results made from them stay behind. No other date is
+    written. Returns for each date of both tables: batch_date, records_erased,
+    lines_erased, results_left, and flagged rows before and after.
+    """
+    prepare(spark)
+    root = root.rstrip("/") if root else work_dir(spark, "erase-client")
+    records, lines = tables.access_logs(spark, tables_dir), tables.log_lines(spark, tables_dir)
+    if not store.is_complete(spark, f"{root}/filled"):
+        store.write_batches(records, f"{root}/records")
+        store.write_batches(lines, f"{root}/lines")
+        _rebuild_dates(spark, root, records.select("batch_date").distinct())
+        records.select("batch_date").union(lines.select("batch_date")).distinct().write.mode("overwrite").parquet(f"{root}/filled")
+    stage = f"{root}/erasure"
+    if store.is_complete(spark, f"{stage}/dates"):
+        _finish_erasure(spark, root, stage)
+    before = _result_counts(spark, root, "_before")
+    _stage_erasure(spark, root, stage, address)
+    erased = materialize(spark.read.parquet(f"{stage}/dates"), "erased-counts")
+    _finish_erasure(spark, root, stage)
+    catalog.register_table(spark, f"{root}/results")
+    report = spark.read.parquet(f"{root}/filled")
+    for part in (erased, before, _result_counts(spark, root, "_after")):
+        report = report.join(part, "batch_date", "left")
+    return report.na.fill(0).select(
+        "batch_date", "records_erased", "lines_erased", F.col("rows_after").alias("results_left"), "flagged_before", "flagged_after")
+
+
+def _rebuild_dates(spark: SparkSession, root: str, dates: DataFrame) -> None:
+    """Make features, results and quarantine of these dates anew from the stored raw records."""
+    dates = materialize(dates, "rebuilt-dates")
+    raw = _stored(spark, f"{root}/records", _RECORD_SCHEMA).join(F.broadcast(dates), "batch_date", "left_semi")
+    store.write_batches(preprocess(raw, keep=["batch_date"]), f"{root}/features", dates=dates)
+    features = _stored(spark, f"{root}/features", FEATURES_SCHEMA).join(F.broadcast(dates), "batch_date", "left_semi")
+    _score_dates(spark, features, root, dates)
+    store.write_batches(quarantine(raw), f"{root}/quarantine", dates=dates)
+
+
+def _stage_erasure(spark: SparkSession, root: str, stage: str, address: str) -> None:
+    """Write what the raw records and lines of all dates that name the address shall become."""
+    records, lines = _stored(spark, f"{root}/records", _RECORD_SCHEMA), _stored(spark, f"{root}/lines", _LINE_SCHEMA)
+    in_record = names_address([f.name for f in _RECORD_SCHEMA.fields if isinstance(f.dataType, T.StringType)], address)
+    in_line = names_address(["line"], address)
+    named = records.where(in_record).select("batch_date", F.lit(1).alias("record"), F.lit(0).alias("line")).unionByName(
+        lines.where(in_line).select("batch_date", F.lit(0).alias("record"), F.lit(1).alias("line")))
+    dates = materialize(named.groupBy("batch_date").agg(F.sum("record").alias("records_erased"), F.sum("line").alias("lines_erased")), "erasures")
+    for name, rows, hit, count in (("records", records, in_record, "records_erased"), ("lines", lines, in_line, "lines_erased")):
+        changed = dates.where(F.col(count) > 0).select("batch_date")
+        rows.where(~hit).join(F.broadcast(changed), "batch_date", "left_semi").write.mode("overwrite").parquet(f"{stage}/{name}")
+    # The dates come last: only with them is the stage full.
+    dates.write.mode("overwrite").parquet(f"{stage}/dates")
+
+
+def _finish_erasure(spark: SparkSession, root: str, stage: str) -> None:
+    """Replace the staged dates in every store, then empty the stage."""
+    dates = materialize(spark.read.parquet(f"{stage}/dates"), "staged-dates")
+    if dates.isEmpty():
+        return
+    for name, count in (("records", "records_erased"), ("lines", "lines_erased")):
+        store.write_batches(spark.read.parquet(f"{stage}/{name}"), f"{root}/{name}", dates=dates.where(F.col(count) > 0))
+    changed = dates.where("records_erased > 0").select("batch_date")
+    if not changed.isEmpty():
+        _rebuild_dates(spark, root, changed)
+    for name in ("dates", "records", "lines"):
+        spark.createDataFrame([], spark.read.parquet(f"{stage}/{name}").schema).write.mode("overwrite").parquet(f"{stage}/{name}")

@@ -20,7 +20,7 @@ raw_typed AS (
 ),
 features AS (
     SELECT
-        batch_date, file_id, line_no, url, ip, event_time, label, response_time,
+        batch_date, file_id, line_no, method, url, ip, event_time, label, response_time,
         CAST(hour(event_time) AS INTEGER) AS hour,
         CAST(CASE WHEN status >= 400 THEN 1 ELSE 0 END AS DOUBLE) AS is_error,
         CAST(CASE WHEN method = 'GET' THEN 0 WHEN method = 'POST' THEN 1 ELSE 2 END AS DOUBLE) AS method_idx,

@@ -37,6 +37,12 @@ def date_folder(path: Column) -> Column:
     return F.regexp_extract(path, r"/date=(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
 
 
+def dated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Every line (``value``) of all files in ``date=…`` folders below ``source``, with its ``date``; raises when ``source`` is missing."""
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(source)
+    return text.select("value", date_folder(F.col("_metadata.file_path")).alias("date")).where("date is not null")
+
+
 def land_area(spark: SparkSession, source: str, root: str) -> dict:
     """Copy all lines of every ``date=…`` folder below ``source`` into one flat folder a date below ``root``.
 
@@ -46,10 +52,8 @@ def land_area(spark: SparkSession, source: str, root: str) -> dict:
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
     files = dict(listing.select(date_folder(F.col("path")).alias("date")).where("date is not null").groupBy("date").count().collect())
-    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(source)
-    lines = text.select("value", date_folder(F.col("_metadata.file_path")).alias("date")).where("date is not null")
     (
-        lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
+        dated_lines(spark, source).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
         .partitionBy("date").text(root)
     )
     return files

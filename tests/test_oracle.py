@@ -53,6 +53,7 @@ JOBS = {
     "score_with_settings": analysis.score_with_settings,
     "learned_threshold": analysis.learned_threshold,
     "replay_quarantine": scheduled.replay_quarantine,
+    "erase_client": scheduled.erase_client,
     "attack_incidents": attacks.attack_incidents,
     "ip_flood_windows": attacks.ip_flood_windows,
     "service_outages": attacks.service_outages,

@@ -131,3 +131,57 @@ def test_a_store_is_complete_only_with_its_marker(spark, scratch):
     assert store.is_complete(spark, f"{scratch}/t") and not store.is_complete(spark, f"{scratch}/u")
     os.rename(f"{scratch}/t/_SUCCESS", f"{scratch}/marker")
     assert not store.is_complete(spark, f"{scratch}/t")
+
+
+def test_server_log_lines_come_back_as_they_were(spark, scratch):
+    """Log lines made up for the test, some of another form."""
+    lines = [
+        r'1.2.3.4 - - [10/Mar/2026:13:55:36 +0200] "GET /caf\xC3\xA9?a=1+2%20\x5Cx41 HTTP/1.1" 200 512 "-" "curl/8.5 (x)" 35.2',
+        r'- - bob [10/Mar/2026:13:55:37 +0000] "\x2D  HTTP/1.0" 404 0 "-" "-" -',
+        '::1 - - [10/Mar/2026:13:55:38 +0000] "POST / HTTP/1.1" 500 7',
+        r'1.2.3.4 - - [10/Mar/2026:13:55:36 +0000] "GET /\q HTTP/1.1" 200 0 "-" "-" 1',
+        '1.2.3.4 - - [31/Feb/2026:13:55:36 +0000] "GET / HTTP/1.1" 200 0 "-" "-" 1', "{}", "", "   ",
+    ]
+    os.makedirs(f"{scratch}/in/date=2026-03-10/web1")
+    with open(f"{scratch}/in/date=2026-03-10/web1/access.log", "w") as file:
+        file.write("\n".join(lines))
+    found = sorted(scheduled.run_server_logs(spark, f"{scratch}/in", f"{scratch}/out").collect(), key=lambda r: r["event_time"])
+    assert [(r["ip"], r["method"], r["url"], r["status"], r["response_time"], r["event_time"].second) for r in found] == [
+        ("1.2.3.4", "GET", "/café?a=1+2%20\\x41", 200, 35.2, 36), (None, "-", "", 404, None, 37), ("::1", "POST", "/", 500, None, 38)]
+    assert found[0]["event_time"].hour == 13
+    unread = spark.read.parquet(f"{scratch}/out/records").where("unread is not null")
+    assert sorted(r["unread"] for r in unread.collect()) == sorted(lines[3:6])
+
+
+def test_erasing_leaves_no_trace_and_other_dates_alone(spark, scratch):
+    folder, address = tables_dir("sf0.001"), "10.66.13.7"
+    first = _rows(scheduled.erase_client(spark, folder, scratch))
+    stores = ("records", "lines", "features", "results", "quarantine", "erasure")
+    for name in stores:
+        rows = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/{name}/") if name != "erasure" else spark.read.parquet(f"{scratch}/erasure/records")
+        text = [F.coalesce(F.col(c), F.lit("")) for c, kind in rows.dtypes if kind == "string"]
+        assert rows.where(F.concat_ws("|", *text).rlike(rf"(^|\D)0*{address}(\D|$)")).isEmpty()
+    files = {p: os.listdir(p) for name in stores[:5] for p, _, _ in os.walk(f"{scratch}/{name}") if "date=" in p}
+    again = _rows(scheduled.erase_client(spark, folder, scratch))
+    assert [(r[0], r[3], r[5]) for r in again] == [(r[0], r[3], r[5]) for r in first]
+    assert all(r[1] == r[2] == 0 and r[4] == r[5] for r in again)
+    assert files == {p: os.listdir(p) for p in files}
+
+
+def test_an_erasure_that_broke_off_is_finished(spark, scratch, monkeypatch):
+    folder = tables_dir("sf0.001")
+    want = _rows(scheduled.erase_client(spark, folder, f"{scratch}/whole"))
+    rebuild, calls = scheduled._rebuild_dates, []
+
+    def broken(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("made up for the test")
+        rebuild(*args)
+
+    monkeypatch.setattr(scheduled, "_rebuild_dates", broken)
+    with pytest.raises(RuntimeError):
+        scheduled.erase_client(spark, folder, f"{scratch}/broken")
+    monkeypatch.undo()
+    got = _rows(scheduled.erase_client(spark, folder, f"{scratch}/broken"))
+    assert [(r[0], r[3], r[5]) for r in got] == [(r[0], r[3], r[5]) for r in want]
