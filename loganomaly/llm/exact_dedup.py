@@ -3,8 +3,8 @@
 The first pass puts a hash of every text into a Bloom filter that remembers
 whether a slot was hit once or more often. A text whose slots were all hit
 more than once may have a copy; every other text certainly has none. The
-second pass sends only the possible copies through a shuffle, where a SHA-256
-of the text decides, and lets all other rows pass straight through.
+second pass sends only the SHA-256 of the possible copies through a shuffle,
+where it decides, and lets all other rows pass straight through.
 """
 
 from __future__ import annotations
@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from loganomaly.llm.bloom import MOST_BITS, filter_bits, occurs
 from loganomaly.llm.frames import spare_names, text_of
+from loganomaly.session import materialize_counted
+
+#: Groups of copies that are sent to all executors at once, about 15 MB; more are joined by a shuffle.
+MOST_SENT = 100_000
 
 
 def mark_copies(docs: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
@@ -40,14 +44,24 @@ def mark_copies(docs: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
         *docs.columns, F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
     possible = rows.where(may_repeat(hashed))
-    groups = possible.groupBy(F.col("text_sha256").alias("group_sha256")).agg(
-        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Counted by id first, so that the copies of one text never meet in one task.
+    by_id = possible.groupBy("text_sha256", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+    last = by_id.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "n")).alias("last"), F.sum("n").alias("group_size"))
+    (repeats,) = spare_names(docs, "keep_id_rows")
+    groups, n_groups = materialize_counted(last.where("group_size > 1").select(
+        "text_sha256", F.col("last.doc_id").alias("keep_id"), "group_size", F.col("last.n").alias(repeats)), "copy-groups")
+    alone = F.col("group_size").isNull()
+    several = possible.join(F.broadcast(groups) if n_groups <= MOST_SENT else groups, "text_sha256", "left").select(
+        *docs.columns, F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"), (alone | F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
+        "text_sha256", F.coalesce(repeats, F.lit(1)).alias(repeats))
+    if groups.where(F.col(repeats) > 1).isEmpty():
+        return single.unionByName(several.drop(repeats))
     # Rows that repeat the kept doc_id are told apart by a number among themselves.
-    number = F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("group_size"))
-    several = possible.join(groups, F.col("text_sha256") == F.col("group_sha256")).select(
-        *docs.columns, "keep_id", "group_size",
-        (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (number == 1)).alias("kept"), "text_sha256")
-    return single.unionByName(several)
+    again = F.col("kept") & (F.col(repeats) > 1)
+    number = F.row_number().over(Window.partitionBy("text_sha256").orderBy("group_size"))
+    return single.unionByName(several.where(~again).drop(repeats)).unionByName(
+        several.where(again).withColumn("kept", number == 1).drop(repeats))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loganomaly.llm import bpe, minhash, mixing, repeats, sharding, token_files, vectors
+from loganomaly.llm import bpe, exact_dedup, minhash, mixing, repeats, sharding, token_files, vectors
 from loganomaly.llm.components import components
 from loganomaly.llm.compression import labelled_sample
 from loganomaly.llm.exact_dedup import drop_copies, mark_copies
@@ -45,7 +45,12 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
-def test_exact_copies(spark, docs, rows):
+@pytest.mark.parametrize("sent", [exact_dedup.MOST_SENT, 0])
+def test_exact_copies(spark, docs, rows, sent, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MOST_SENT", sent)
+    # The document that stays comes three times, once alone and once with other copies.
+    rows = rows + [rows[40]] * 2 + [rows[63]] * 2
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     marked = mark_copies(docs).collect()
     groups: dict = {}
     for doc_id, text, *_ in rows:
