@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from loganomaly.functions.parsing import label_value
 from loganomaly.schemas import RAW_FIELDS, RAW_JSON_SCHEMA
+from loganomaly.session import open_writers
 
 # Strict JSON except for the NaN and Infinity number tokens the feed carries;
 # single-quoted strings, comments and unquoted names make a line broken.
@@ -105,13 +106,14 @@ def write_class_folders(records: DataFrame, root: str) -> None:
         *[F.col(c).cast("string").alias(c) for c in RAW_FIELDS if c != "label"],
         F.col("label").cast("bigint").alias("label"),
     )
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("lineSep", "\n")
-        .partitionBy("date", "kind")
-        .json(root)
-    )
+    with open_writers(records.sparkSession):
+        (
+            out.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("lineSep", "\n")
+            .partitionBy("date", "kind")
+            .json(root)
+        )
     # Folders of the store by name only; no file is opened.
     date_of, kind_of = (F.regexp_extract("path", r"/date=([^/]+)/kind=([^/]+)/[^/]+$", i) for i in (1, 2))
     files = records.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)

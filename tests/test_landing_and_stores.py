@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import time
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from conftest import tables_dir
 from loganomaly.plans import batch, landing, reports
 from loganomaly.schemas import ACCESS_LOGS_SCHEMA
 from loganomaly.sources import catalog, store
-from loganomaly.sources.jsonl import parse_json_lines
+from loganomaly.sources.jsonl import parse_json_lines, write_class_folders
 
 # Raw lines made up for the test, covering the dirt a JSON Lines feed carries.
 LINES = [
@@ -213,3 +215,27 @@ def test_stored_centroids_score_like_freshly_fitted_ones(spark, scratch):
 
     kept = astuple(streams.fixed_centroid(spark, sf, centroids=f"{scratch}/centroids"))
     assert kept == pytest.approx(astuple(streams.fixed_centroid(spark, sf)), rel=1e-12)
+
+
+def test_class_folders_are_written_as_records_come(spark, scratch):
+    """No task holds all its records: the first ones are in files before the last one is there."""
+    root = f"{scratch}/out"
+
+    def records(batches):
+        # Records made up for the test; long urls, so that they leave the Python process at once.
+        for batch in batches:
+            frame = batch.to_pandas()
+            for _ in range(20):
+                yield pa.RecordBatch.from_pandas(frame.assign(url="x" * 200_000), batch.schema, preserve_index=False)
+            until = time.time() + 20
+            while not (begun := any(f.startswith("part-") for _, _, files in os.walk(root) for f in files)) and time.time() < until:
+                time.sleep(0.1)
+            yield pa.RecordBatch.from_pandas(frame.assign(url="last, begun" if begun else "last, not begun"), batch.schema, preserve_index=False)
+
+    fields = "batch_date date, timestamp string, ip string, method string, url string, status string, response_time string, label long"
+    first = spark.sql("SELECT date'2026-03-01' batch_date, '' timestamp, '' ip, '' method, '' url, '' status, '' response_time, 0L label")
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    write_class_folders(first.mapInArrow(records, fields), root)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+    urls = [r["url"] for r in spark.read.json(root).select("url").collect()]
+    assert len(urls) == 21 and "last, begun" in urls
