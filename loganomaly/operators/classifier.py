@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from loganomaly.session import materialize_spread
 
 INPUTS = ["f_latency", "f_latency_missing", "hour", "is_error", "method_idx", "f_status"]
+#: Most training rows of one task on average; boosting keeps some 300 bytes a row in memory and reads them once a tree level.
+ROWS_PER_TASK = 1_000_000
 
 
 def model_inputs(features: DataFrame) -> DataFrame:
@@ -32,6 +34,18 @@ def model_inputs(features: DataFrame) -> DataFrame:
     )
 
 
+def in_small_tasks(rows: DataFrame, most: int = ROWS_PER_TASK) -> DataFrame:
+    """A stored table dealt out evenly to tasks of about ``most`` rows.
+
+    Spark cuts files by bytes, but the few distinct values of the inputs pack
+    into two or three bytes a row, so a task would get tens of millions.
+    """
+    parts = -(-rows.count() // most)
+    if parts <= rows.rdd.getNumPartitions():
+        return rows
+    return rows.repartition(parts, F.monotonically_increasing_id())
+
+
 def train(features: DataFrame, seed: int = 11, max_iter: int = 20, max_depth: int = 5) -> PipelineModel:
     """Fit on labelled rows (label 0 or 1).
 
@@ -42,7 +56,7 @@ def train(features: DataFrame, seed: int = 11, max_iter: int = 20, max_depth: in
     rows = model_inputs(features).where(F.col("label").isin(0, 1)).select(
         *INPUTS, F.col("label").cast("double").alias("target")
     )
-    rows = materialize_spread(rows, "classifier-inputs")
+    rows = in_small_tasks(materialize_spread(rows, "classifier-inputs"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=INPUTS, outputCol="x"),
