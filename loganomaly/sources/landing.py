@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loganomaly.session import open_writers
 from loganomaly.sources.store import batch_path
 
+#: Most lines of one compressed file.
+LINES_PER_FILE = 1_000_000
+
 
 def land_lines(lines: DataFrame, root: str, date, line_col: str = "line") -> str:
     """Overwrite ``root/date=D`` with the lines as text files; returns the folder."""
@@ -46,16 +50,19 @@ def dated_lines(spark: SparkSession, source: str) -> DataFrame:
 def land_area(spark: SparkSession, source: str, root: str) -> dict:
     """Copy all lines of every ``date=…`` folder below ``source`` into one flat folder a date below ``root``.
 
-    Class folders and other folders within a date are taken together. Returns
+    Class folders and other folders within a date are taken together. The copy
+    is compressed with gzip, since it repeats all that already lies in ``source``. Returns
     the number of files of each date, empty ones aside; files outside such folders are left
     alone. Raises when ``source`` is missing.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
     files = dict(listing.select(date_folder(F.col("path")).alias("date")).where("date is not null").groupBy("date").count().collect())
-    (
-        dated_lines(spark, source).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
-        .partitionBy("date").text(root)
-    )
+    # Compressed files are read whole by one task each, so their length is bounded.
+    with open_writers(spark):
+        (
+            dated_lines(spark, source).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
+            .option("compression", "gzip").option("maxRecordsPerFile", LINES_PER_FILE).partitionBy("date").text(root)
+        )
     return files
 
 

@@ -15,6 +15,7 @@ from loganomaly.functions.parsing import repaired_time
 from loganomaly.operators import attacks
 from loganomaly.plans import batch, scheduled
 from loganomaly.sources import store
+from loganomaly.sources.landing import land_area
 
 
 def _rows(df):
@@ -52,6 +53,17 @@ def _files(root: str, dates: set[str]) -> dict:
             if any(f"date={date}" in d for date in dates)}
 
 
+def test_the_landed_copy_is_small_and_whole(spark, scratch):
+    lines = [_line(i % 60, i) for i in range(5000)] + ["", "{broken", "a\rb"]
+    os.makedirs(f"{scratch}/in/date=2026-03-01/normal")
+    with open(f"{scratch}/in/date=2026-03-01/normal/a.json", "w", newline="") as file:
+        file.write("\n".join(lines) + "\n")
+    assert list(land_area(spark, f"{scratch}/in", f"{scratch}/raw").values()) == [1]
+    assert sorted(r["value"] for r in spark.read.option("lineSep", "\n").text(f"{scratch}/raw").collect()) == sorted(lines)
+    copied = sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(f"{scratch}/raw") for f in files)
+    assert 3 * copied < os.path.getsize(f"{scratch}/in/date=2026-03-01/normal/a.json")
+
+
 def test_only_dates_with_new_files_are_scored_again(spark, scratch):
     sf, root = tables_dir("odd"), f"{scratch}/catch-up"
     first = scheduled.run_new_landings(spark, sf, root, landed_before="2026-03-15 12:00:00").collect()
