@@ -36,16 +36,18 @@ def parse_server_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     label, and ``unread``: the whole line where it has another form or names no
     real time, else null. Blank lines give no row.
     """
-    line = F.col(column)
-    quoted = F.split(line, '"')
-    head, request, tail = F.split(quoted[0], " "), F.split(quoted[1], " "), F.split(quoted[2], " ")
-    time = F.try_to_timestamp(F.substring(head[3], 2, 20), F.lit(SERVER_TIME))
-    readable = line.rlike(LINE_FORM) & ~line.rlike(BAD_ESCAPE) & time.isNotNull()
+    line, quoted, head, request, tail = map(F.col, (column, "_quoted", "_head", "_request", "_tail"))
+    # Each step is a projection of its own, so that a line is split, checked and dated once and not once for every field.
+    parts = lines.where(line.rlike(r"\S")).withColumn("_quoted", F.split(line, '"')).withColumns(
+        {name: F.split(F.get(quoted, F.lit(i)), " ") for i, name in enumerate(("_head", "_request", "_tail"))})
+    parts = parts.withColumn("_time", F.when(line.rlike(LINE_FORM), F.try_to_timestamp(F.substring(F.get(head, F.lit(3)), 2, 20), F.lit(SERVER_TIME))))
+    parts = parts.withColumn("_readable", F.coalesce(F.col("_time").isNotNull() & ~(line.contains("\\") & line.rlike(BAD_ESCAPE)), F.lit(False)))
+    readable = F.col("_readable")
     fields = {
-        "timestamp": F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss"), "ip": _field(head[0]), "method": _field(request[0]),
+        "timestamp": F.date_format("_time", "yyyy-MM-dd'T'HH:mm:ss"), "ip": _field(head[0]), "method": _field(request[0]),
         "url": _field(request[1]), "status": _field(tail[1]), "response_time": _field(F.substring(F.get(quoted, F.lit(6)), 2, 2**31 - 1)),
     }
     kept = [c for c in lines.columns if c != column]
-    return lines.where(line.rlike(r"\S")).select(
+    return parts.select(
         *kept, *[F.when(readable, value).alias(name) for name, value in fields.items()],
-        F.lit(None).cast("bigint").alias("label"), F.when(~F.coalesce(readable, F.lit(False)), line).alias("unread"))
+        F.lit(None).cast("bigint").alias("label"), F.when(~readable, line).alias("unread"))

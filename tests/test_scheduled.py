@@ -16,6 +16,7 @@ from loganomaly.operators import attacks
 from loganomaly.plans import batch, scheduled
 from loganomaly.sources import store
 from loganomaly.sources.landing import land_area
+from loganomaly.sources.serverlogs import parse_server_lines
 
 
 def _rows(df):
@@ -165,6 +166,11 @@ def test_server_log_lines_come_back_as_they_were(spark, scratch):
     assert sorted(r["unread"] for r in unread.collect()) == sorted(lines[3:6])
 
 
+def test_a_server_log_line_is_checked_once(spark):
+    plan = parse_server_lines(spark.range(1).selectExpr("string(id) AS line"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("HTTP/[0-9.]+") == 1
+
+
 def test_erasing_leaves_no_trace_and_other_dates_alone(spark, scratch):
     folder, address = tables_dir("sf0.001"), "10.66.13.7"
     first = _rows(scheduled.erase_client(spark, folder, scratch))
