run_landing_area: each landed line is parsed once

Symptom: The job read all landed text twice, for the features and again for the counts of lines and broken lines. Writing the features took three times the CPU of the counts.
Evidence: The plan held 14 JSON parses a line: the filter on valid times was moved below the parsing, which repeated the parser in it. 82 task seconds went into writing the features and 28 into the counts, over 4.06 million lines.
Fix: Lines and broken lines of each date are now counted while the features are written. The counts stand between parser and filter, so the filter works on parsed fields.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2102 -> 1400 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.60 -> 8.66 GB, longest task 105 -> 69 s, peak JVM execution memory of a task 1040 -> 1040 MB; at 6 GB of input CPU 10991 -> 6904 s, shuffle 0.00 -> 0.00 GB, spill 4.61 -> 4.61 GB, read 57.77 -> 52.15 GB, longest task 112 -> 65 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2254 -> 1328 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.47 -> 8.58 GB, longest task 115 -> 64 s, peak JVM execution memory of a task 1141 -> 1141 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,13 +74,18 @@ def run_landing_area(spark: SparkSession, source: str, root: str | None = None)
     dates = materialize(spark.createDataFrame([(d,) for d in files], "batch_date date"), "landed-dates")
     landed = spark.read.schema("value string, date date").option("lineSep", "\n").text(f"{root}/raw").where(F.col("date").isin(list(files)))
     records = parse_json_lines(landed.withColumnRenamed("date", "batch_date"), "value", keep=("batch_date",))
-    lines = records.groupBy("batch_date").agg(F.count(F.lit(1)).alias("lines"), F.count_if("broken").alias("broken"))
+    # Lines are counted while the features are written, so each is parsed once.
+    seen, date = Observation(), F.col("batch_date")
+    records = records.observe(
+        seen, store.rows_per_date(date, len(files)).alias("lines"), store.rows_per_date(F.when(F.col("broken"), date), len(files)).alias("broken"))
     store.write_batches(preprocess(records, keep=["batch_date"]), f"{root}/features", dates=dates)
     features = store.read_store(spark, f"{root}/features", FEATURES_SCHEMA).join(F.broadcast(dates), "batch_date", "left_semi")
     _score_dates(spark, features, root, dates)
     catalog.register_table(spark, f"{root}/results")
     found = _result_counts(spark, root).withColumnRenamed("rows", "valid_rows")
-    return dates.join(lines, "batch_date", "left").join(found, "batch_date", "left").na.fill(0).select(
+    lines, broken = ({r["item"]: r["count"] for r in seen.get.get(name, [])} for name in ("lines", "broken"))
+    counted = spark.createDataFrame([(d, lines.get(d, 0), broken.get(d, 0)) for d in files], "batch_date date, lines long, broken long")
+    return counted.join(found, "batch_date", "left").na.fill(0).select(
         "batch_date", "lines", "broken", "valid_rows", "flagged", "null_scores")
 
 

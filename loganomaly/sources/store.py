@@ -9,7 +9,7 @@ overwrite, which replaces exactly the dates present in the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +62,16 @@ def write_batches(
     return written
 
 
+def rows_per_date(date: Column, dates: int) -> Column:
+    """How many rows each date has, as an aggregate that can be observed during a write: an array of ``item`` and ``count``.
+
+    Its counts are estimates only when there are more values than it may track; here
+    it may track ``dates`` dates and null, so up to that many are counted exactly.
+    """
+    most = F.lit(dates + 1)
+    return F.call_function("approx_top_k", date, most, most)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a folder was written to its end: its writer left the success marker."""
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")

@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import rows_of, tables_dir
@@ -49,6 +50,42 @@ def test_a_landing_folder_runs_from_the_command_line(spark, scratch, capsys):
         scheduled.run_landing_area(spark, f"{scratch}/missing", f"{scratch}/out")
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_landed_lines_are_parsed_once(spark, scratch, monkeypatch):
+    os.makedirs(f"{scratch}/in/date=2026-03-01")
+    with open(f"{scratch}/in/date=2026-03-01/a.json", "w") as file:
+        file.write("\n".join([_line(1), "{broken"]))
+    plain, plans = scheduled.store.write_batches, []
+
+    def noted(df, path, **more):
+        plans.append(_plan(df))
+        return plain(df, path, **more)
+
+    monkeypatch.setattr(scheduled.store, "write_batches", noted)
+    report = scheduled.run_landing_area(spark, f"{scratch}/in", f"{scratch}/out")
+    assert sum(plan.count("from_json") for plan in [*plans, _plan(report)]) == 1
+
+
+def test_observed_rows_per_date_are_exact(spark):
+    days = 3000
+    rows = spark.range(0, 5 * days, 1, 8).select(F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") * F.col("id") % days).cast("int")).alias("d"))
+    rows = rows.unionByName(spark.createDataFrame([(None,)] * 7, "d date"))
+    want = {r["d"]: r["count"] for r in rows.where("d is not null").groupBy("d").count().collect()}
+    seen = Observation()
+    rows.observe(seen, store.rows_per_date(F.col("d"), len(want)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert {r["item"]: r["count"] for r in seen.get["n"] if r["item"] is not None} == want
+
+
+def test_a_landing_folder_without_lines_raises(spark, scratch):
+    os.makedirs(f"{scratch}/in/date=2026-03-01")
+    open(f"{scratch}/in/date=2026-03-01/a.json", "w").close()
+    with pytest.raises(AnalysisException):
+        scheduled.run_landing_area(spark, f"{scratch}/in", f"{scratch}/out")
+
+
 def _files(root: str, dates: set[str]) -> dict:
     return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(root) for f in names
             if any(f"date={date}" in d for date in dates)}
