@@ -48,9 +48,12 @@ def _score_dates(spark: SparkSession, features: DataFrame, root: str, dates: Dat
     store.write_batches(detect(features, by=["batch_date"]), f"{root}/results", dates=dates)
 
 
-def _result_counts(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
-    """Rows, flagged rows and null scores of each date in the results, as they are now."""
-    return materialize(_stored(spark, f"{root}/results", SCORED_SCHEMA).groupBy("batch_date").agg(
+def _result_counts(spark: SparkSession, root: str, suffix: str = "", dates: DataFrame | None = None) -> DataFrame:
+    """Rows, flagged rows and null scores of each date in the results, or of these ``dates`` only, as they are now."""
+    results = _stored(spark, f"{root}/results", SCORED_SCHEMA)
+    if dates is not None:
+        results = results.join(F.broadcast(dates), "batch_date", "left_semi")
+    return materialize(results.groupBy("batch_date").agg(
         F.count(F.lit(1)).alias(f"rows{suffix}"), F.count_if(F.col("prediction") == 1).alias(f"flagged{suffix}"),
         F.count_if(F.col("anomaly_score").isNull()).alias(f"null_scores{suffix}")), "result-counts")
 
@@ -226,10 +229,10 @@ def erase_client(spark: SparkSession, tables_dir: str, root: str | None = None,
     root = root.rstrip("/") if root else work_dir(spark, "erase-client")
     records, lines = tables.access_logs(spark, tables_dir), tables.log_lines(spark, tables_dir)
     if not store.is_complete(spark, f"{root}/filled"):
-        store.write_batches(records, f"{root}/records")
-        store.write_batches(lines, f"{root}/lines")
-        _rebuild_dates(spark, root, records.select("batch_date").distinct())
-        records.select("batch_date").union(lines.select("batch_date")).distinct().write.mode("overwrite").parquet(f"{root}/filled")
+        dates = _fill_store(records, f"{root}/records")
+        all_dates = dates | _fill_store(lines, f"{root}/lines")
+        _rebuild_dates(spark, root, spark.createDataFrame([(d,) for d in dates], "batch_date date"))
+        spark.createDataFrame([(d,) for d in all_dates], "batch_date date").write.mode("overwrite").parquet(f"{root}/filled")
     stage = f"{root}/erasure"
     if store.is_complete(spark, f"{stage}/dates"):
         _finish_erasure(spark, root, stage)
@@ -238,11 +241,22 @@ def erase_client(spark: SparkSession, tables_dir: str, root: str | None = None,
     erased = materialize(spark.read.parquet(f"{stage}/dates"), "erased-counts")
     _finish_erasure(spark, root, stage)
     catalog.register_table(spark, f"{root}/results")
+    # Only dates that lost records were scored again; the counts of all others still hold.
+    scored_again = F.col("records_erased") > 0
+    after = _result_counts(spark, root, "_after", erased.where(scored_again).select("batch_date"))
     report = spark.read.parquet(f"{root}/filled")
-    for part in (erased, before, _result_counts(spark, root, "_after")):
+    for part in (erased, before, after):
         report = report.join(part, "batch_date", "left")
+    left, flagged = (F.when(scored_again, F.col(f"{name}_after")).otherwise(F.col(f"{name}_before")) for name in ("rows", "flagged"))
     return report.na.fill(0).select(
-        "batch_date", "records_erased", "lines_erased", F.col("rows_after").alias("results_left"), "flagged_before", "flagged_after")
+        "batch_date", "records_erased", "lines_erased", left.alias("results_left"), "flagged_before", flagged.alias("flagged_after"))
+
+
+def _fill_store(rows: DataFrame, path: str) -> set:
+    """Write a whole table by date; returns its dates, with None among them when rows have no date."""
+    undated = Observation()
+    dates = store.write_batches(rows.observe(undated, F.count_if(F.col("batch_date").isNull()).alias("rows")), path)
+    return dates | {None} if undated.get.get("rows") else dates
 
 
 def _rebuild_dates(spark: SparkSession, root: str, dates: DataFrame) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -15,6 +16,7 @@ from loganomaly.__main__ import main
 from loganomaly.functions.parsing import repaired_time
 from loganomaly.operators import attacks
 from loganomaly.plans import batch, scheduled
+from loganomaly.schemas import ACCESS_LOGS_SCHEMA, LOG_LINES_SCHEMA
 from loganomaly.sources import store
 from loganomaly.sources.landing import land_area
 from loganomaly.sources.serverlogs import parse_server_lines
@@ -223,6 +225,31 @@ def test_erasing_leaves_no_trace_and_other_dates_alone(spark, scratch):
     assert files == {p: os.listdir(p) for p in files}
 
 
+def _client_tables(spark, folder: str) -> None:
+    """Records and lines made up for the test: a date that loses all its records, one that loses a line, one without a date."""
+    record = {"file_id": 1, "line_no": 1, "method": "GET", "url": "/", "status": "200", "response_time": "5", "label": 0}
+    made = [("2026-03-01", "10.66.13.7"), ("2026-03-02", "1.2.3.4"), ("2026-03-02", "1.2.3.4"), ("2026-03-03", "1.2.3.4"), ("2026-03-03", "010.66.13.7"), (None, "1.2.3.4")]
+    rows = [record | {"batch_date": d and date.fromisoformat(d), "ip": ip, "timestamp": "2026-03-01T10:00:00"} for d, ip in made]
+    spark.createDataFrame(rows, ACCESS_LOGS_SCHEMA).write.parquet(f"{folder}/access_logs.parquet")
+    lines = [(1, 1, date(2026, 3, 2), None, "seen 10.66.13.7"), (1, 2, date(2026, 3, 4), None, "{}")]
+    spark.createDataFrame(lines, LOG_LINES_SCHEMA).write.parquet(f"{folder}/log_lines.parquet")
+
+
+def test_erasing_reports_every_date_and_counts_only_changed_ones_again(spark, scratch, monkeypatch):
+    _client_tables(spark, scratch)
+    count, counted = scheduled._result_counts, []
+
+    def noted(*args):
+        found = count(*args)
+        counted.append({str(r["batch_date"]) for r in found.collect()})
+        return found
+
+    monkeypatch.setattr(scheduled, "_result_counts", noted)
+    got = _rows(scheduled.erase_client(spark, scratch, f"{scratch}/out"))
+    assert got == [("2026-03-01", 1, 0, 0, 0, 0), ("2026-03-02", 0, 1, 2, 0, 0), ("2026-03-03", 1, 0, 1, 0, 0), ("2026-03-04", 0, 0, 0, 0, 0), (None, 0, 0, 0, 0, 0)]
+    assert counted == [{"2026-03-01", "2026-03-02", "2026-03-03"}, {"2026-03-03"}]
+
+
 def test_an_erasure_that_broke_off_is_finished(spark, scratch, monkeypatch):
     folder = tables_dir("sf0.001")
     want = _rows(scheduled.erase_client(spark, folder, f"{scratch}/whole"))
